@@ -12,9 +12,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from torque.plans import cleaning, dashboard, reports
+from torque.plans import (
+    approx,
+    cleaning,
+    dashboard,
+    inventory,
+    operations,
+    quality,
+    reports,
+    timeseries,
+)
+from torque.plans import customers as customer_plans
 from torque.plans.dashboard import Filters
 from torque.sources.lake import read_raw
+from torque.sources.schemas import RAW_TABLES
 
 
 def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -147,3 +158,180 @@ def period_comparison(
 ) -> DataFrame:
     """Defaults compare the last calendar year of the exports with the one before."""
     return dashboard.period_comparison(orders(spark, source_dir), atual, anterior)
+
+
+# -- customers -------------------------------------------------------------
+
+def shared_taxpayer_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_plans.shared_taxpayer_customers(customers(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_plans.customer_cohort_retention(orders(spark, source_dir))
+
+
+def customer_churn_flags(spark: SparkSession, source_dir: str, dias_limite: int = 180) -> DataFrame:
+    return customer_plans.customer_churn_flags(
+        orders(spark, source_dir), customers(spark, source_dir), dias_limite
+    )
+
+
+def revisit_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_plans.revisit_intervals(orders(spark, source_dir))
+
+
+def top_customers_by_state(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    return customer_plans.top_customers_by_state(
+        orders(spark, source_dir), customers(spark, source_dir), k
+    )
+
+
+def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_plans.customer_lifetime_summary(
+        orders(spark, source_dir), customers(spark, source_dir)
+    )
+
+
+def revenue_by_state_and_make(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_plans.revenue_by_state_and_make(
+        orders(spark, source_dir), customers(spark, source_dir)
+    )
+
+
+def service_pair_affinity(spark: SparkSession, source_dir: str, suporte_min: float = 0.01) -> DataFrame:
+    return customer_plans.service_pair_affinity(orders(spark, source_dir), suporte_min)
+
+
+# -- operations ------------------------------------------------------------
+
+def open_orders_aging(spark: SparkSession, source_dir: str, data_referencia=None) -> DataFrame:
+    """Defaults the reference date to the latest check-in in the orders."""
+    cleaned = orders(spark, source_dir)
+    ref = data_referencia or customer_plans.latest_check_in(cleaned)
+    return operations.open_orders_aging(cleaned, ref)
+
+
+def daily_shop_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.daily_shop_occupancy(orders(spark, source_dir))
+
+
+def mechanic_service_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.mechanic_service_matrix(orders(spark, source_dir))
+
+
+def revenue_rollup_service_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.revenue_rollup_service_payment(orders(spark, source_dir))
+
+
+def service_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.service_duration_stats(orders(spark, source_dir))
+
+
+def service_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.service_price_outliers(orders(spark, source_dir))
+
+
+def mechanic_rank_by_month(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    return operations.mechanic_rank_by_month(orders(spark, source_dir), k)
+
+
+def mechanic_monthly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.mechanic_monthly_performance(orders(spark, source_dir))
+
+
+def status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.status_mix_by_month(orders(spark, source_dir))
+
+
+def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.payment_mix_by_month(orders(spark, source_dir))
+
+
+# -- time series -----------------------------------------------------------
+
+def month_over_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeseries.month_over_month_revenue(orders(spark, source_dir))
+
+
+def year_to_date_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeseries.year_to_date_revenue(orders(spark, source_dir))
+
+
+def rolling_30_day_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeseries.rolling_30_day_revenue(orders(spark, source_dir))
+
+
+# -- parts, stock and suppliers -------------------------------------------
+
+def part_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.part_category_revenue(orders(spark, source_dir), parts(spark, source_dir))
+
+
+def stock_balance_by_part(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.stock_balance_by_part(stock(spark, source_dir), parts(spark, source_dir))
+
+
+def monthly_stock_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.monthly_stock_flow(stock(spark, source_dir), parts(spark, source_dir))
+
+
+def supplier_inbound_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.supplier_inbound_volume(stock(spark, source_dir))
+
+
+def supplier_catalog_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.supplier_catalog_summary(parts(spark, source_dir))
+
+
+def parts_margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.parts_margin_by_category(
+        parts(spark, source_dir), raw(spark, source_dir, "pecas")
+    )
+
+
+# -- data quality ----------------------------------------------------------
+
+def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {t: raw(spark, source_dir, t) for t in RAW_TABLES}
+
+
+def raw_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.raw_value_profile(_raw_tables(spark, source_dir))
+
+
+def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_key_report(_raw_tables(spark, source_dir))
+
+
+def orphan_order_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_order_references(
+        orders(spark, source_dir), customers(spark, source_dir), parts(spark, source_dir)
+    )
+
+
+def raw_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.raw_quality_report(_raw_tables(spark, source_dir))
+
+
+def quarantine_rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quarantine_rejected_orders(raw(spark, source_dir, "ordens"))
+
+
+# -- approximate analytics and sampling -----------------------------------
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(orders(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(orders(spark, source_dir))
+
+
+def approx_top_parts(spark: SparkSession, source_dir: str, fracao: float = 0.005) -> DataFrame:
+    return approx.approx_top_parts(orders(spark, source_dir), fracao)
+
+
+def stratified_order_sample(
+    spark: SparkSession, source_dir: str, fracao: float = 0.01, seed: int = 42
+) -> DataFrame:
+    return approx.stratified_order_sample(orders(spark, source_dir), fracao, seed)

@@ -222,14 +222,14 @@ def period_comparison(
                     F.col("n_before").cast("decimal(38,2)").alias("b"),
                 ),
                 F.struct(
-                    F.lit("receita_total"),
-                    F.coalesce(F.round(F.col("s_now"), 2), zero),
-                    F.coalesce(F.round(F.col("s_before"), 2), zero),
+                    F.lit("receita_total").alias("metrica"),
+                    F.coalesce(F.round(F.col("s_now"), 2), zero).alias("a"),
+                    F.coalesce(F.round(F.col("s_before"), 2), zero).alias("b"),
                 ),
                 F.struct(
-                    F.lit("ticket_medio"),
-                    ticket("s_now", "n_now"),
-                    ticket("s_before", "n_before"),
+                    F.lit("ticket_medio").alias("metrica"),
+                    ticket("s_now", "n_now").alias("a"),
+                    ticket("s_before", "n_before").alias("b"),
                 ),
             )
         )
