@@ -9,8 +9,10 @@ shop's usual choices and can be passed as keywords.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from torque.plans import (
     approx,
@@ -23,9 +25,20 @@ from torque.plans import (
     timeseries,
 )
 from torque.plans import customers as customer_plans
+from torque.plans import batches, models, publishing
 from torque.plans.dashboard import Filters
-from torque.sources.lake import read_raw
-from torque.sources.schemas import RAW_TABLES
+from torque.sources import synthetic
+from torque.sources.lake import (
+    committed_versions,
+    read_batches,
+    read_raw,
+    read_table,
+    work_root,
+    write_table,
+)
+from torque.sources.schemas import BATCH_TABLE, RAW_TABLES
+from torque.streaming import feeds
+from torque.streaming.versions import latest_versions, valid_versions
 
 
 def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -335,3 +348,157 @@ def stratified_order_sample(
     spark: SparkSession, source_dir: str, fracao: float = 0.01, seed: int = 42
 ) -> DataFrame:
     return approx.stratified_order_sample(orders(spark, source_dir), fracao, seed)
+
+
+# -- re-sent orders: streams, merge and late arrivals ----------------------
+
+FEED_FILES = f"{BATCH_TABLE}.parquet"
+
+
+def stream_ingest_order_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catch the versions stream up (exactly-once landing), then return the
+    valid cleaned versions it holds."""
+    folder = feeds.feed_folder(spark, f"{source_dir}/{FEED_FILES}", "order-versions")
+    feeds.land_versions(
+        spark, source_dir, f"{folder}/table", f"{folder}/checkpoint", file_pattern=FEED_FILES
+    )
+    return feeds.read_landed_versions(spark, f"{folder}/table")
+
+
+def streaming_arrival_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct orders and completed rows per arrival hour."""
+    folder = feeds.feed_folder(spark, f"{source_dir}/{FEED_FILES}", "hourly-arrivals")
+    feeds.land_hourly_counts(
+        spark, source_dir, f"{folder}/table", f"{folder}/checkpoint", file_pattern=FEED_FILES
+    )
+    return feeds.hourly_counts(spark, f"{folder}/table")
+
+
+def streaming_live_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four KPIs over each order's latest valid version in the stream."""
+    current = latest_versions(stream_ingest_order_batches(spark, source_dir))
+    return dashboard.live_kpis(current)
+
+
+def _versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return valid_versions(read_batches(spark, source_dir))
+
+
+def merged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return batches.merge_versions(orders(spark, source_dir), _versions(spark, source_dir))
+
+
+def upsert_order_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the re-sent versions into the processed orders table (a new
+    committed version of it) and return the merged table."""
+    path = f"{work_root(spark)}/lake/processed/ordens_merged"
+    write_table(merged_orders(spark, source_dir), path)
+    return read_table(spark, path)
+
+
+def monthly_revenue_after_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue refreshed after the merge, recomputing touched months only."""
+    base = orders(spark, source_dir)
+    versions = _versions(spark, source_dir)
+    merged = batches.merge_versions(base, versions)
+    return batches.refresh_monthly_revenue(
+        reports.monthly_revenue(base), merged, batches.touched_months(base, versions)
+    )
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str, limite_dias: int = 30) -> DataFrame:
+    return batches.late_arrival_report(_versions(spark, source_dir), limite_dias)
+
+
+# -- lake jobs: cleaning, publishing, dashboard export ---------------------
+
+def _lake(spark: SparkSession, source_dir: str) -> str:
+    """The shared-folder lake area that belongs to one set of raw exports."""
+    digest = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:12]
+    return f"{work_root(spark)}/lake/{digest}"
+
+
+def clean_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the four raw exports into processed tables; rows read and written."""
+    return publishing.clean_raw_tables(spark, source_dir, f"{_lake(spark, source_dir)}/processed")
+
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the six reports as CSV from the processed tables, cleaning the
+    raw exports first when no processed version exists yet."""
+    lake = _lake(spark, source_dir)
+    processed = f"{lake}/processed"
+    if not all(committed_versions(spark, f"{processed}/{t}") for t in ("clientes", "pecas", "ordens")):
+        publishing.clean_raw_tables(spark, source_dir, processed)
+    return publishing.publish_reports(spark, processed, f"{lake}/results")
+
+
+def refresh_dashboard(spark: SparkSession, source_dir: str, **filters) -> DataFrame:
+    """Compute and export the eleven dashboard cards for one filter set."""
+    return publishing.refresh_dashboard(
+        spark, orders(spark, source_dir), f"{_lake(spark, source_dir)}/dashboard", _filters(**filters)
+    )
+
+
+# -- synthetic exports sized like the given ones ---------------------------
+
+def _raw_count(spark: SparkSession, source_dir: str, table: str) -> int:
+    return raw(spark, source_dir, table).count()
+
+
+def generate_customers(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """As many synthetic customers as the given customer export holds."""
+    return synthetic.generate_customers(spark, _raw_count(spark, source_dir, "clientes"), seed)
+
+
+def generate_parts(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """As many synthetic catalogue rows as the given parts export holds."""
+    return synthetic.generate_parts(spark, _raw_count(spark, source_dir, "pecas"), seed)
+
+
+def generate_orders(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """As many synthetic orders as the given order export holds, pointing at
+    synthetic customers and parts sized like the given exports."""
+    return synthetic.generate_orders(
+        spark,
+        _raw_count(spark, source_dir, "ordens"),
+        _raw_count(spark, source_dir, "clientes"),
+        _raw_count(spark, source_dir, "pecas"),
+        seed,
+    )
+
+
+def generate_stock(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """As many synthetic stock movements as the given stock export holds."""
+    return synthetic.generate_stock(
+        spark, _raw_count(spark, source_dir, "estoque"), _raw_count(spark, source_dir, "pecas"), seed
+    )
+
+
+def generate_raw_tables(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """Land synthetic raw CSV exports sized like the given exports."""
+    counts = {t: _raw_count(spark, source_dir, t) for t in RAW_TABLES}
+    target = f"{_lake(spark, source_dir)}/synthetic/seed-{seed}"
+    return publishing.generate_raw_tables(
+        spark, target, counts["clientes"], counts["pecas"], counts["ordens"], counts["estoque"], seed
+    )
+
+
+# -- models ----------------------------------------------------------------
+
+def customer_segments(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    cleaned = orders(spark, source_dir)
+    ref = customer_plans.latest_check_in(cleaned)
+    return models.customer_segments(cleaned, customers(spark, source_dir), ref, k)
+
+
+def forecast_monthly_revenue(spark: SparkSession, source_dir: str, horizon: int = 6) -> DataFrame:
+    return models.forecast_monthly_revenue(orders(spark, source_dir), horizon)
+
+
+def predict_service_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.predict_service_days(orders(spark, source_dir))
+
+
+def predict_cancellation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.predict_cancellation(orders(spark, source_dir))

@@ -25,13 +25,18 @@ def keep_first(
     order: Sequence[Column | str],
     tie_breakers: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """One row per ``keys``: the smallest by ``order`` (ascending, NULLs last).
+    """One row per ``keys``: the first by ``order``.
 
+    Column names in ``order`` and ``tie_breakers`` sort ascending with NULLs
+    last; a Column must already be a sort order (``.desc()``, ...).
     ``tie_breakers`` settle rows that are equal on ``order`` but still differ
     (for instance '7.0' and '7' casting to the same integer), so the result
     is fully deterministic. Rows whose key is NULL are grouped like any key;
     callers drop them when the key is required.
     """
-    cols = [F.col(c) if isinstance(c, str) else c for c in (*order, *tie_breakers)]
-    w = Window.partitionBy(*keys).orderBy(*[c.asc_nulls_last() for c in cols])
+    sort = [
+        F.col(c).asc_nulls_last() if isinstance(c, str) else c
+        for c in (*order, *tie_breakers)
+    ]
+    w = Window.partitionBy(*keys).orderBy(*sort)
     return df.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")

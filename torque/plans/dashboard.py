@@ -89,6 +89,18 @@ def kpi_summary(orders: DataFrame, filters: Filters | None = None) -> DataFrame:
     )
 
 
+def live_kpis(current: DataFrame) -> DataFrame:
+    """KPIs over one row per order (its current version): orders counted,
+    completed, completion rate, completed revenue and mean ticket."""
+    return _kpi_sums(current, None).select(
+        F.col("__rows").alias("ordens"),
+        F.col("__done").alias("ordens_concluidas"),
+        percent(F.col("__done"), F.col("__rows")).alias("taxa_conclusao"),
+        round_half_away(F.col("__revenue"), 2).alias("receita_concluida"),
+        round_ratio(F.col("__revenue"), F.col("__done"), 2, num_places=2).alias("ticket_medio"),
+    )
+
+
 def kpi_completed_orders(orders: DataFrame, filters: Filters | None = None) -> DataFrame:
     return kpi_summary(orders, filters).select("ordens_concluidas")
 
