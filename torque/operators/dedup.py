@@ -40,3 +40,23 @@ def keep_first(
     ]
     w = Window.partitionBy(*keys).orderBy(*sort)
     return df.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")
+
+
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when it is read from fewer files than
+    the cluster has task slots.
+
+    A small export (one Parquet row group, a single CSV file) is otherwise
+    read, parsed and pre-sorted by one task. Partitioning on the dedup key
+    here moves the one shuffle the keyed window needs anyway ahead of the
+    parsing, so the parsing runs in parallel and the window needs no further
+    exchange. Inputs spread over many files are left alone and keep the
+    map-side partial limit.
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= slots:
+        return df
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(partitions, slots), key)
+
