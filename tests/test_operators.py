@@ -87,7 +87,9 @@ def test_frequent_items_bounds(spark):
     items = [f"P{min(int(rng.paretovariate(1.2)), 400)}" for _ in range(20000)]
     df = spark.createDataFrame([(i,) for i in items], "peca string").repartition(7)
     eps = 0.001
-    got = {r.item: r["count"] for r in frequent_items(df, "peca", eps).collect()}
+    summary, n_read = frequent_items(df, "peca", eps)
+    got = {r.item: r["count"] for r in summary.collect()}
+    assert n_read == len(items)
     exact = {}
     for i in items:
         exact[i] = exact.get(i, 0) + 1

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from torque.sources.lake import work_root
+
 
 def _prune(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
@@ -32,26 +34,38 @@ def _prune(counts: pd.Series, k: int) -> pd.Series:
 def _summaries(k: int, column: str):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
+        total = 0
         for batch in batches:
             seen = batch[column].value_counts()
+            total += int(seen.sum())
             counts = _prune(counts.add(seen, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": counts.index.astype(str), "count": counts.values})
+        items = pd.DataFrame({"item": counts.index.astype(str), "count": counts.values})
+        # The task's row total travels as the row with a NULL item.
+        total_row = pd.DataFrame({"item": [None], "count": [total]})
+        yield pd.concat([items, total_row], ignore_index=True)
 
     return summarise
 
 
-def frequent_items(df: DataFrame, column: str, eps: float) -> DataFrame:
-    """Items of ``column`` (non-NULL) with lower-bound counts: ``item``, ``count``.
+def frequent_items(df: DataFrame, column: str, eps: float) -> tuple[DataFrame, int]:
+    """Items of ``column`` (non-NULL) with lower-bound counts (``item``,
+    ``count``), and n, the number of non-NULL values read.
 
-    Every item whose true count exceeds eps * n is present.
+    Every item whose true count exceeds eps * n is present. The input is
+    read once: the merged summary (at most k rows per task) is checkpointed
+    to the shared checkpoint folder, and the two scalars are taken from it.
     """
     k = math.ceil(1.0 / eps)
+    work_root(df.sparkSession)
     items = df.select(F.col(column).cast("string").alias(column)).filter(F.col(column).isNotNull())
     partial = items.mapInPandas(_summaries(k, column), "item string, count long")
-    merged = partial.groupBy("item").agg(F.sum("count").alias("count"))
-    cutoff = merged.orderBy(F.col("count").desc()).limit(k + 1)
+    merged = partial.groupBy("item").agg(F.sum("count").alias("count")).checkpoint(eager=True)
+    n = merged.filter(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0
+    summary = merged.filter(F.col("item").isNotNull())
+    cutoff = summary.orderBy(F.col("count").desc()).limit(k + 1)
     stats = cutoff.agg(F.count(F.lit(1)).alias("m"), F.min("count").alias("c")).first()
     cut = int(stats["c"]) if stats["m"] > k else 0
-    return merged.select("item", (F.col("count") - F.lit(cut)).alias("count")).filter(
+    result = summary.select("item", (F.col("count") - F.lit(cut)).alias("count")).filter(
         F.col("count") > 0
     )
+    return result, int(n)

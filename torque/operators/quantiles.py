@@ -32,10 +32,14 @@ def nearest_rank(
     value: Column | str,
     probs: Mapping[str, float],
     count_name: str | None = None,
+    min_name: str | None = None,
+    max_name: str | None = None,
 ) -> DataFrame:
     """One row per group with a column per named probability.
 
     ``probs`` maps output names to p in (0, 1]. NULL values are ignored.
+    The group's row count, smallest and largest value come from the same
+    histogram when ``count_name``, ``min_name`` or ``max_name`` are given.
     """
     v = F.col(value) if isinstance(value, str) else value
     hist = (
@@ -57,4 +61,8 @@ def nearest_rank(
     ]
     if count_name:
         aggs.append(F.max("__n").alias(count_name))
+    if min_name:
+        aggs.append(F.min("__v").alias(min_name))
+    if max_name:
+        aggs.append(F.max("__v").alias(max_name))
     return cum.groupBy(*groups).agg(*aggs)

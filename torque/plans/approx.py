@@ -49,8 +49,7 @@ def approx_top_parts(orders: DataFrame, fracao: float = 0.005, eps: float = 0.00
     """Parts used on more than ``fracao`` of the orders that name a part, with
     use counts that undercount by at most ``eps`` of those orders."""
     named = orders.filter(F.col("peca_utilizada").isNotNull()).select("peca_utilizada")
-    n = named.count()
-    summary = frequent_items(named, "peca_utilizada", eps)
+    summary, n = frequent_items(named, "peca_utilizada", eps)
     threshold = (fracao - eps) * n
     return summary.filter(F.col("count") >= F.lit(threshold)).select(
         F.col("item").alias("peca_utilizada"), F.col("count").alias("uso_aprox")

@@ -151,24 +151,17 @@ def service_duration_stats(orders: DataFrame) -> DataFrame:
     service (nearest rank)."""
     done = _completed(orders)
     days = nearest_rank(
-        done, ["servico"], "dias_servico",
-        {"dias_mediana": 0.5, "dias_p90": 0.9}, count_name="total_ordens",
+        done, ["servico"], "dias_servico", {"dias_mediana": 0.5, "dias_p90": 0.9},
+        count_name="total_ordens", min_name="dias_min", max_name="dias_max",
     )
     values = nearest_rank(
         done, ["servico"], "valor_total", {"valor_mediana": 0.5, "valor_p90": 0.9}
-    ).withColumnRenamed("servico", "__s1")
-    extremes = done.groupBy(F.col("servico").alias("__s2")).agg(
-        F.min("dias_servico").alias("dias_min"), F.max("dias_servico").alias("dias_max")
-    )
-    return (
-        days.join(values, F.col("servico").eqNullSafe(F.col("__s1")))
-        .join(extremes, F.col("servico").eqNullSafe(F.col("__s2")))
-        .select(
-            "servico", "total_ordens",
-            F.col("dias_min").cast("int"), F.col("dias_mediana").cast("int"),
-            F.col("dias_p90").cast("int"), F.col("dias_max").cast("int"),
-            "valor_mediana", "valor_p90",
-        )
+    ).withColumnRenamed("servico", "__s")
+    return days.join(values, F.col("servico").eqNullSafe(F.col("__s"))).select(
+        "servico", "total_ordens",
+        F.col("dias_min").cast("int"), F.col("dias_mediana").cast("int"),
+        F.col("dias_p90").cast("int"), F.col("dias_max").cast("int"),
+        "valor_mediana", "valor_p90",
     )
 
 

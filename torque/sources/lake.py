@@ -10,12 +10,11 @@ is left to the lake's retention policy.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torque.sources.schemas import (
@@ -51,11 +50,6 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared working folder."""
-    return f"{work_root(spark)}/{purpose}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
 # -- raw exports -----------------------------------------------------------
 
 def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -118,13 +112,12 @@ def committed_versions(spark: SparkSession, path: str) -> list[str]:
 def write_table(df: DataFrame, path: str) -> int:
     """Write ``df`` as a new committed version of the table at ``path``.
 
-    Returns the number of rows written, counted while writing.
+    Returns the number of rows written, read back from the committed
+    files' Parquet footers (no data pages are scanned).
     """
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     version = f"{path}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    observed.write.mode("errorifexists").parquet(version)
-    return int(obs.get["rows"])
+    df.write.mode("errorifexists").parquet(version)
+    return df.sparkSession.read.parquet(version).count()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -140,25 +133,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def write_single_csv(df: DataFrame, path: str) -> int:
     """Replace ``path`` with one UTF-8 CSV file with a header, in ``df``'s order.
 
-    Returns the number of data rows written.
+    Returns the number of data rows written, counted from the written file
+    (a report is small; the report's own plan is not run twice).
     """
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     (
-        observed.coalesce(1)
+        df.coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    return int(obs.get["rows"])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
+    spark = df.sparkSession
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    return reader.schema(df.schema).csv(path).count()
