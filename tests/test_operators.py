@@ -17,7 +17,7 @@ from torque.functions.parsing import (
     parse_whole_number,
 )
 from torque.operators.heavy_hitters import frequent_items
-from torque.operators.quantiles import nearest_rank
+from torque.operators.quantiles import nearest_rank, nearest_rank_bucketed
 
 
 def test_parsers(spark):
@@ -82,6 +82,21 @@ def test_nearest_rank_matches_sorting(spark):
         assert got[g].n == len(values)
 
 
+@pytest.mark.parametrize("buckets", [2, 16, 256])
+def test_bucketed_quantiles_equal_the_simple_ones(spark, buckets):
+    rng = random.Random(buckets)
+    rows = [(rng.choice(["a", "b", None]), round(rng.uniform(-50, 1000), 2)) for _ in range(5000)]
+    rows += [("c", 5.0)] + [("d", float(i % 3)) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p100": 1.0}
+    simple = {r.g: tuple(r)[1:] for r in nearest_rank(df, ["g"], "v", probs).collect()}
+    bucketed = {r.g: tuple(r)[1:] for r in nearest_rank_bucketed(df, ["g"], "v", probs, buckets).collect()}
+    assert simple == bucketed
+    for g in ["a", "b", None, "c", "d"]:
+        values = [v for k, v in rows if k == g]
+        assert simple[g] == tuple(_nearest_rank(values, p) for p in probs.values())
+
+
 def test_frequent_items_bounds(spark):
     rng = random.Random(3)
     items = [f"P{min(int(rng.paretovariate(1.2)), 400)}" for _ in range(20000)]

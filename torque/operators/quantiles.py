@@ -7,9 +7,11 @@ aggregation, so a group that holds a large share of the rows contributes
 one row per distinct value. A running count over the histogram then finds
 the first value whose cumulative count reaches each rank.
 
-The running count is a window per group over distinct values only; its
-size is bounded by the number of distinct values of a group (days in the
-shop, prices in cents), not by the group's row count.
+``nearest_rank`` runs that window over all of a group's distinct values,
+which suits small domains (days in the shop, markups of a fixed catalogue).
+``nearest_rank_bucketed`` first splits each group's values into ranges and
+orders only the ranges that hold a wanted rank, for values with many
+distinct values (prices in cents).
 """
 
 from __future__ import annotations
@@ -66,3 +68,83 @@ def nearest_rank(
     if max_name:
         aggs.append(F.max("__v").alias(max_name))
     return cum.groupBy(*groups).agg(*aggs)
+
+
+def nearest_rank_bucketed(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: Column | str,
+    probs: Mapping[str, float],
+    buckets: int = 256,
+) -> DataFrame:
+    """Exact nearest-rank quantiles for values with many distinct values.
+
+    Same result as :func:`nearest_rank`, but no task sorts more than about
+    1 / ``buckets`` of a group's distinct values:
+
+    1. values are reduced to a (group, value, count) histogram;
+    2. approximate quantiles of each group's distinct values cut it into
+       ``buckets`` ranges (a small table: groups x buckets boundaries);
+    3. counts per range and a running count over ranges (``buckets`` rows
+       per group) locate, for each probability, the range holding its rank
+       and the rank left to find inside it;
+    4. only the ranges that hold a wanted rank are ordered, value by value,
+       to find the exact value.
+
+    The approximate boundaries only decide how work is split; the answer is
+    exact whatever they are.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    hist = (
+        df.select(*groups, v.alias("__v"))
+        .filter(F.col("__v").isNotNull())
+        .groupBy(*groups, "__v")
+        .agg(F.count(F.lit(1)).alias("__c"))
+    )
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = hist.groupBy(*groups).agg(
+        F.percentile_approx("__v", cuts, 4 * buckets).alias("__b")
+    )
+    keys = [F.col(f"h.{g}").eqNullSafe(F.col(f"b.{g}")) for g in groups]
+    ranged = (
+        hist.alias("h")
+        .join(bounds.alias("b"), keys)
+        .select(
+            *[F.col(f"h.{g}").alias(g) for g in groups],
+            "h.__v",
+            "h.__c",
+            F.size(F.filter(F.col("b.__b"), lambda x: x < F.col("h.__v"))).alias("__k"),
+        )
+    )
+    per_range = ranged.groupBy(*groups, "__k").agg(F.sum("__c").alias("__rc"))
+    running = Window.partitionBy(*groups).orderBy("__k").rowsBetween(Window.unboundedPreceding, 0)
+    per_range = per_range.withColumn("__hi", F.sum("__rc").over(running)).withColumn(
+        "__n", F.sum("__rc").over(Window.partitionBy(*groups))
+    )
+    wanted = F.array(
+        *[
+            F.struct(F.lit(name).alias("__name"), rank_position(p, F.col("__n")).alias("__r"))
+            for name, p in probs.items()
+        ]
+    )
+    targets = (
+        per_range.select(*groups, "__k", (F.col("__hi") - F.col("__rc")).alias("__lo"), "__hi",
+                         F.inline(wanted))
+        .filter((F.col("__r") > F.col("__lo")) & (F.col("__r") <= F.col("__hi")))
+        .select(*groups, "__k", "__name", (F.col("__r") - F.col("__lo")).alias("__rest"))
+    )
+    tkeys = [F.col(f"r.{g}").eqNullSafe(F.col(f"t.{g}")) for g in groups]
+    chosen = ranged.alias("r").join(
+        targets.alias("t"), [*tkeys, F.col("r.__k") == F.col("t.__k")]
+    ).select(*[F.col(f"r.{g}").alias(g) for g in groups], "t.__name", "t.__rest", "r.__v", "r.__c")
+    inside = Window.partitionBy(*groups, "__name").orderBy("__v").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    found = (
+        chosen.withColumn("__cum", F.sum("__c").over(inside))
+        .groupBy(*groups, "__name")
+        .agg(F.min(F.when(F.col("__cum") >= F.col("__rest"), F.col("__v"))).alias("__q"))
+    )
+    return found.groupBy(*groups).agg(
+        *[F.max(F.when(F.col("__name") == name, F.col("__q"))).alias(name) for name in probs]
+    )

@@ -31,7 +31,7 @@ from torque.functions.status import (
     completed_exact,
 )
 from torque.operators.measures import summarise
-from torque.operators.quantiles import nearest_rank
+from torque.operators.quantiles import nearest_rank, nearest_rank_bucketed
 from torque.operators.ranking import asc, desc, top_k_per_group
 
 
@@ -148,13 +148,14 @@ def revenue_rollup_service_payment(orders: DataFrame) -> DataFrame:
 
 def service_duration_stats(orders: DataFrame) -> DataFrame:
     """Exact min, median, 90th percentile and max of days and order value per
-    service (nearest rank)."""
+    service (nearest rank). Days have few distinct values and use one
+    histogram; order values are refined inside range buckets."""
     done = _completed(orders)
     days = nearest_rank(
         done, ["servico"], "dias_servico", {"dias_mediana": 0.5, "dias_p90": 0.9},
         count_name="total_ordens", min_name="dias_min", max_name="dias_max",
     )
-    values = nearest_rank(
+    values = nearest_rank_bucketed(
         done, ["servico"], "valor_total", {"valor_mediana": 0.5, "valor_p90": 0.9}
     ).withColumnRenamed("servico", "__s")
     return days.join(values, F.col("servico").eqNullSafe(F.col("__s"))).select(
@@ -168,14 +169,14 @@ def service_duration_stats(orders: DataFrame) -> DataFrame:
 def service_price_outliers(orders: DataFrame, limite: float = 5.0) -> DataFrame:
     """Orders whose service price is more than ``limite`` median absolute
     deviations from the service's median price."""
-    medians = nearest_rank(orders, ["servico"], "valor_servico", {"__m": 0.5})
+    medians = nearest_rank_bucketed(orders, ["servico"], "valor_servico", {"__m": 0.5})
     with_m = orders.select("ordem_id", "servico", "valor_servico").join(
         medians.withColumnRenamed("servico", "__s"),
         F.col("servico").eqNullSafe(F.col("__s")),
     ).drop("__s")
     dev = F.abs(to_exact(F.col("valor_servico")) - to_exact(F.col("__m")))
     with_dev = with_m.withColumn("__dev", dev)
-    mads = nearest_rank(with_dev, ["servico"], "__dev", {"__d": 0.5}).withColumnRenamed(
+    mads = nearest_rank_bucketed(with_dev, ["servico"], "__dev", {"__d": 0.5}).withColumnRenamed(
         "servico", "__s"
     )
     scored = with_dev.join(mads, F.col("servico").eqNullSafe(F.col("__s"))).drop("__s")
