@@ -75,7 +75,7 @@ def nearest_rank_bucketed(
     groups: Sequence[str],
     value: Column | str,
     probs: Mapping[str, float],
-    buckets: int = 256,
+    buckets: int = 64,
 ) -> DataFrame:
     """Exact nearest-rank quantiles for values with many distinct values.
 
