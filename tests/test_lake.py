@@ -78,3 +78,26 @@ def test_generated_tables_pass_their_cleaners(spark):
     assert orders.filter("cast(substr(cliente_id, 4) as int) > 50").count() == 0
     statuses = {r.status for r in orders.select("status").distinct().collect()}
     assert statuses <= {"Concluído", "Em andamento", "Aguardando peça", "Cancelado"}
+
+
+def test_register_views_makes_lake_queryable(spark, sf0001):
+    from torque.sources.lake import register_views
+
+    root = tempfile.mkdtemp(prefix="lake-")
+    processed, results = os.path.join(root, "processed"), os.path.join(root, "results")
+    publishing.clean_raw_tables(spark, sf0001, processed)
+    publishing.publish_reports(spark, processed, results)
+    names = register_views(spark, processed, results)
+    assert {"clientes", "pecas", "ordens", "estoque", "receita_mensal"} <= set(names)
+    n = spark.sql("SELECT count(*) AS n FROM ordens WHERE status = 'Concluído'").first().n
+    total = spark.sql("SELECT sum(total_ordens) AS t FROM receita_mensal").first().t
+    assert n == total
+
+
+def test_command_line_runner_writes_a_job(spark, sf0001):
+    from torque import jobs
+    from torque.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
+    main(["payment_methods", sf0001, "--output", out])
+    assert spark.read.parquet(out).count() == jobs.payment_methods(spark, sf0001).count()

@@ -147,3 +147,32 @@ def write_single_csv(df: DataFrame, path: str) -> int:
     spark = df.sparkSession
     reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
     return reader.schema(df.schema).csv(path).count()
+
+
+def register_views(
+    spark: SparkSession, processed_dir: str, results_dir: str | None = None
+) -> list[str]:
+    """Make the lake queryable by name with ``spark.sql``.
+
+    Each processed table (newest committed version) under ``processed_dir``
+    becomes a temporary view under its table name; each report folder under
+    ``results_dir`` becomes a view under its folder name. Returns the names
+    registered.
+    """
+    names = []
+    for table in RAW_COLUMNS:
+        if committed_versions(spark, f"{processed_dir}/{table}"):
+            read_table(spark, f"{processed_dir}/{table}").createOrReplaceTempView(table)
+            names.append(table)
+    if results_dir:
+        fs, jvm = _fs(spark, results_dir)
+        root = jvm.org.apache.hadoop.fs.Path(results_dir)
+        if fs.exists(root):
+            for status in fs.listStatus(root):
+                if status.isDirectory():
+                    name = status.getPath().getName()
+                    spark.read.option("header", True).option("multiLine", True).option(
+                        "escape", '"'
+                    ).option("inferSchema", True).csv(str(status.getPath().toString())).createOrReplaceTempView(name)
+                    names.append(name)
+    return names
