@@ -56,12 +56,15 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parqu
     """A raw export as text columns, selected by name in file order.
 
     ``fmt`` is ``parquet`` (``<dir>/<table>.parquet``) or ``csv`` (a folder
-    ``<dir>/<table>`` of CSV files with a header).
+    ``<dir>/<table>`` of CSV files with a header). CSV values may hold quoted
+    line breaks, so each CSV file is read whole by one task; exports should
+    land as many files (as ``write_raw_csv`` does) to keep reads parallel.
     """
     columns = RAW_COLUMNS[table]
     if fmt == "csv":
         df = (
             spark.read.option("header", True)
+            .option("multiLine", True)
             .option("escape", '"')
             .option("enforceSchema", False)
             .option("ignoreLeadingWhiteSpace", False)
