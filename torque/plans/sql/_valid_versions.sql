@@ -6,7 +6,7 @@ SELECT ordem_id, cliente_id, mecanico, trim(servico, ' ') AS servico, valor_serv
        CAST(round(CAST(valor_servico AS DECIMAL(38,10)) + coalesce(CAST(valor_peca AS DECIMAL(38,10)), 0), 2) AS DOUBLE) AS valor_total,
        CAST(date_diff('day', data_entrada, data_saida) AS INTEGER) AS dias_servico,
        CAST(year(data_entrada) AS INTEGER) AS ano, CAST(month(data_entrada) AS INTEGER) AS mes,
-       recebido_em
+       timezone('UTC', recebido_em) AS recebido_em
 FROM (
   SELECT *, row_number() OVER (PARTITION BY ordem_id, recebido_em ORDER BY
       cliente_id ASC NULLS LAST, mecanico ASC NULLS LAST, servico ASC NULLS LAST,

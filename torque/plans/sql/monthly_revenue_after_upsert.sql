@@ -3,7 +3,7 @@ WITH merged AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY ordem_id ORDER BY origem DESC, recebido_em DESC NULLS LAST) AS rn
     FROM (
-      SELECT *, 'base' AS origem, CAST(NULL AS TIMESTAMPTZ) AS recebido_em FROM clean_orders
+      SELECT *, 'base' AS origem, CAST(NULL AS TIMESTAMP) AS recebido_em FROM clean_orders
       UNION ALL BY NAME
       SELECT *, 'lote' AS origem FROM _valid_versions
     )
