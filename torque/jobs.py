@@ -391,7 +391,7 @@ def merged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_order_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the re-sent versions into the processed orders table (a new
     committed version of it) and return the merged table."""
-    path = f"{work_root(spark)}/lake/processed/ordens_merged"
+    path = f"{_lake(spark, source_dir)}/processed/ordens_merged"
     write_table(merged_orders(spark, source_dir), path)
     return read_table(spark, path)
 
