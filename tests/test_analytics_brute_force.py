@@ -7,7 +7,6 @@ import datetime as dt
 import math
 from decimal import ROUND_HALF_UP, Decimal
 
-import pandas as pd
 import pytest
 
 from torque import jobs

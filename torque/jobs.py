@@ -12,7 +12,6 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from torque.plans import (
     approx,
