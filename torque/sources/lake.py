@@ -33,8 +33,9 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
-    Only when neither is set (a local session, as in tests) a private folder
-    is created and registered as the checkpoint folder.
+    When neither is set, a session with a ``local`` master gets a private
+    folder, registered as its checkpoint folder; any other session is refused,
+    since its executors would not share such a folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -45,6 +46,8 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="torque-work-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
