@@ -7,10 +7,12 @@ than ASCII white space. Hashes are 64-bit and equal for equal byte strings.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -18,6 +20,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _CHUNK = 1 << 16
+_SLICE_BYTES = 4_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -82,10 +85,11 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def find_words(buffer: TextBuffer) -> Words:
+def find_words(buffer: TextBuffer, between: np.ndarray = _SPACE) -> Words:
+    """Runs of bytes that are not marked in ``between`` (256 flags, one per byte value)."""
     data, offsets = buffer
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~between[data]
     change = np.diff(inside)
     starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
     # A word ends where its text ends, even if the next text goes on without white space.
@@ -121,3 +125,22 @@ def word_shingles(texts: pa.Array, width: int = 5) -> Shingles:
     keep &= (left >= width) | (np.repeat(counts, counts) < width)
     made = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     return Shingles(mix(rolling[keep]), np.concatenate([[0], np.cumsum(made)]))
+
+
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """A batch cut where its texts reach ``limit`` bytes, to bound memory."""
+    lengths = np.asarray(pc.binary_length(batch[column]).fill_null(0), np.int64)
+    part = np.cumsum(lengths) // limit
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(edges, edges[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
+def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
+    """Each text's distinct shingle hashes, sorted."""
+    sets = []
+    for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        hashes, first = word_shingles(part["text"], width)
+        sets += [np.unique(hashes[a:b]) for a, b in zip(first, first[1:])]
+    return sets
