@@ -126,14 +126,14 @@ def _buckets(sets: DataFrame, runs: int, depth: int, bucket: int) -> DataFrame:
     return found
 
 
-def _in_blocks(buckets: DataFrame, block: int) -> DataFrame:
+def pair_blocks(buckets: DataFrame, block: int, key: str = "doc_id") -> DataFrame:
     """``task, side, cross``: every pair of a bucket's sets meets in exactly one task."""
     blocks = F.ceil(F.col("size") / block).cast("int")
-    side = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    side = F.pmod(F.xxhash64(key), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = buckets.withColumn("blocks", blocks).withColumn("side", side).withColumn("other", other)
     return dealt.select(
-        "path", "doc_id", "side", (F.col("side") != F.col("other")).alias("cross"),
+        "path", key, "side", (F.col("side") != F.col("other")).alias("cross"),
         F.xxhash64("path", F.least("side", "other"), F.greatest("side", "other")).alias("task"),
     )
 
@@ -265,7 +265,7 @@ def similar_documents(
 
     buckets = stored(_buckets(sets, runs, depth, bucket), "buckets")
     paths = buckets.groupBy("doc_id").agg(F.collect_list("path").alias("paths"))
-    rows = _in_blocks(buckets, block).join(sets.join(paths, "doc_id").select("doc_id", "n", "steps", "paths"), "doc_id")
+    rows = pair_blocks(buckets, block).join(sets.join(paths, "doc_id").select("doc_id", "n", "steps", "paths"), "doc_id")
     opened = rows.repartition("task").sortWithinPartitions("task").mapInArrow(
         _open_pairs(similarity), "task long, doc_id long, partners array<long>"
     )
