@@ -8,8 +8,9 @@ have equal names wherever they stand. Neighbouring strings with the same sampled
 position share most of their bytes, and this common core is their key:
 
 1. One scan counts the keys. A bitmap of fixed size marks those seen twice.
-2. A second scan sends the text around marked keys to the key's task, which
-   compares all strings there. False marks cost work, never a wrong result.
+2. A second scan settles what repeats within a few documents on the spot, and
+   sends the text around marked keys to the key's task, which compares all
+   strings there. False marks cost work, never a wrong result.
 3. The repeated spans of each document are merged and cut out.
 
 Strings without a sampled position are their own key, so nothing is missed.
@@ -22,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ _GRAM = 32  # bytes that decide whether a position is sampled
 _SAMPLE_BITS = 6  # one position in 64
 _SPAN_BITS = 7  # up to 128 neighbouring strings share a key
 _MAP_BITS = 27
+_SLICE_BYTES = 1_000_000  # a string takes about 100 bytes of memory while it is looked at
 
 
 class Groups(NamedTuple):
@@ -73,7 +76,7 @@ def string_groups(buffer: TextBuffer) -> Groups:
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        for part in text_slices(batch, "text", _SLICE_BYTES):
             keys, counts = np.unique(string_groups(text_buffer(part["text"])).key, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
@@ -92,22 +95,37 @@ def repeated_keys(texts: DataFrame) -> np.ndarray:
 
 
 def _around_repeats(shared):
+    """Text around marked keys, once per slice, and the spans that repeat within the slice."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE_BYTES):
                 buffer = text_buffer(part["text"])
-                key, first, last, owner = string_groups(buffer)
-                low = key & np.uint64((1 << _MAP_BITS) - 1)
-                marked = shared.value[low >> np.uint64(6)] >> (key & np.uint64(63)) & np.uint64(1) == 1
-                key, first, last, owner = key[marked], first[marked], last[marked], owner[marked]
-                data = buffer.data.tobytes()
+                groups = string_groups(buffer)
+                low = groups.key & np.uint64((1 << _MAP_BITS) - 1)
+                word = shared.value[low >> np.uint64(6)] >> (groups.key & np.uint64(63))
+                key, first, last, owner = (x[word & np.uint64(1) == 1] for x in groups)
+                if not len(key):
+                    continue
+                end = last + MATCH
+                around = RangeHasher(buffer.data)(first, end)
+                _, sent, which, often = np.unique(around, return_index=True, return_inverse=True, return_counts=True)
+                known = np.flatnonzero(often[which] > 1)
+                new = np.ones(len(known), bool)
+                new[1:] = (owner[known[1:]] != owner[known[:-1]]) | (first[known[1:]] > end[known[:-1]])
+                head = np.flatnonzero(new)
+                begins, ends = known[head], known[np.append(head[1:], len(known))[: len(head)] - 1]
+                data, none = buffer.data.tobytes(), [None] * len(begins)
+                rows = part["row"].take(pa.array(np.concatenate([owner[sent], owner[begins]])))
+                place = np.asarray(rows)[len(sent) :]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(key.view(np.int64)), part["row"].take(pa.array(owner)),
-                        pa.array(first - buffer.offsets[owner]),
-                        pa.array([data[a : b + MATCH] for a, b in zip(first.tolist(), last.tolist())], pa.binary()),
+                        pa.array(np.concatenate([key[sent].view(np.int64), place])), rows,
+                        pa.array(np.concatenate([first[sent], first[begins]]) - buffer.offsets[np.concatenate([owner[sent], owner[begins]])]),
+                        pa.array(np.concatenate([end[sent] - first[sent], end[ends] - first[begins]])),
+                        pa.array([data[a:b] for a, b in zip(first[sent].tolist(), end[sent].tolist())] + none, pa.binary()),
                     ],
-                    ["key", "row", "at", "around"],
+                    ["key", "row", "at", "size", "around"],
                 )
 
     return run
@@ -130,6 +148,14 @@ def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in _whole_keys(batches):
+        known = table.filter(pc.is_null(table["around"])).combine_chunks()
+        begin = np.asarray(known["at"])
+        yield from pa.table(
+            {"row": known["row"], "begin": begin, "end": begin + np.asarray(known["size"])}
+        ).to_batches()
+        table = table.filter(pc.is_valid(table["around"]))
+        if not len(table):
+            continue
         texts = table["around"].combine_chunks().cast(pa.large_binary())
         ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
@@ -188,7 +214,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     shared = documents.sparkSession.sparkContext.broadcast(repeated_keys(texts))
     around = texts.select("text", "row").mapInArrow(
-        _around_repeats(shared), "key long, row long, at long, around binary"
+        _around_repeats(shared), "key long, row long, at long, size long, around binary"
     )
     spans = around.repartition("key").sortWithinPartitions("key").mapInArrow(
         _repeated_spans, "row long, begin long, end long"
