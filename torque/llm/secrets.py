@@ -1,7 +1,7 @@
 """Secret scan with a random forest that removes false positives.
 
-Every long token with a digit is a candidate. Many are harmless: card and phone
-numbers, addresses, identifiers. A random forest decides by the candidate's
+Every long token with a digit or a run of capitals is a candidate. Many are
+harmless: card and phone numbers, addresses, identifiers. A random forest decides by the candidate's
 length, its changes between character classes, how much of it dictionary words
 cover, where it was found and which words stand beside it. It is trained on
 labelled findings.
@@ -42,14 +42,14 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     without an assigned name and without signs around it.
     """
     split = documents.select("doc_id", "source", F.split("text", r"[\x20\x09-\x0D]+").alias("tokens"))
-    long_with_digit = F.filter(
-        F.transform("tokens", lambda t, i: F.when((F.length(t) >= MIN_LENGTH) & t.rlike("[0-9]"), i)),
+    unlike_words = F.filter(
+        F.transform("tokens", lambda t, i: F.when((F.length(t) >= MIN_LENGTH) & t.rlike("[0-9]|[A-Z]{6}"), i)),
         lambda i: i.isNotNull(),
     )
     token = F.col("tokens")
     at = F.col("position")
     beside = lambda k: F.coalesce(F.get(token, at + k), F.lit(""))
-    found = split.withColumn("position", F.explode(long_with_digit)).select(
+    found = split.withColumn("position", F.explode(unlike_words)).select(
         "doc_id", "source", "position", beside(0).alias("token"),
         F.concat_ws(" ", beside(-2), beside(-1)).alias("before"), beside(1).alias("after"),
     )
