@@ -1,4 +1,4 @@
-"""Lake jobs: versioned processed tables, report files and synthetic exports."""
+"""Lake jobs: versioned processed tables and report files."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import os
 import tempfile
 
 from torque.plans import cleaning, publishing
-from torque.sources import synthetic
 from torque.sources.lake import committed_versions, read_raw, read_table
 
 
@@ -52,34 +51,6 @@ def test_publish_reports_writes_one_csv_each(spark, sf0001):
             assert all("E" not in r[i] and len(r[i].split(".")[1]) == 2 for r in rows[1:])
 
 
-def test_generators_are_reproducible_at_any_parallelism(spark):
-    a = synthetic.generate_orders(spark, 500, 40, 30, seed=1, partitions=1).collect()
-    b = synthetic.generate_orders(spark, 500, 40, 30, seed=1, partitions=7).collect()
-    c = synthetic.generate_orders(spark, 500, 40, 30, seed=2, partitions=3).collect()
-    assert a == b
-    assert [r.ordem_id for r in a] == [r.ordem_id for r in c] and a != c
-    assert a[0].ordem_id == "OS0000001"
-
-
-def test_generated_tables_pass_their_cleaners(spark):
-    raw = tempfile.mkdtemp(prefix="gen-")
-    counts = dict(tuple(r) for r in publishing.generate_raw_tables(spark, raw, 50, 40, 400, 300, 5).collect())
-    assert counts == {"clientes": 50, "pecas": 40, "ordens": 400, "estoque": 300}
-    for table, n in counts.items():
-        df = read_raw(spark, raw, table, fmt="csv")
-        assert df.count() == n
-        cleaned = cleaning.CLEANERS[table](df).count()
-        if table == "pecas":
-            below_cost = df.filter("cast(preco_venda as double) < cast(preco_custo as double)").count()
-            assert cleaned == n - below_cost
-        else:
-            assert cleaned == n
-    orders = read_raw(spark, raw, "ordens", fmt="csv")
-    assert orders.filter("cast(substr(cliente_id, 4) as int) > 50").count() == 0
-    statuses = {r.status for r in orders.select("status").distinct().collect()}
-    assert statuses <= {"Concluído", "Em andamento", "Aguardando peça", "Cancelado"}
-
-
 def test_register_views_makes_lake_queryable(spark, sf0001):
     from torque.sources.lake import register_views
 

@@ -54,10 +54,6 @@ def test_period_filter_reaches_the_scan_and_columns_are_pruned(processed_orders)
     assert "cliente_id" not in schema and "peca_utilizada" not in schema
 
 
-def test_large_exports_keep_the_map_side_group_limit(spark, sf0001, monkeypatch):
-    from torque.operators import dedup
-
-    monkeypatch.setattr(dedup, "SMALL_EXPORT_BYTES", 0)
+def test_dedup_keeps_the_map_side_group_limit(spark, sf0001):
     text = plan_text(jobs.clean_orders(spark, sf0001))
-    assert "REPARTITION_BY_NUM" not in text
     assert "Partial" in text and "WindowGroupLimit" in text

@@ -1,2 +1,2 @@
 """Workshop analytics on Spark: clean a repair shop's raw exports, compute its
-reports and dashboard cards, and generate synthetic exports at any scale."""
+reports and dashboard cards."""

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # A plain decimal number that uses a dot as separator: optional sign, digits,
 # optional fraction. No exponent, no thousands separator, no NaN or infinity.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # An ISO calendar date written as yyyy-mm-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def ascii_trim(c: Column) -> Column:
@@ -36,9 +36,13 @@ def parse_decimal(c: Column, precision: int = 38, scale: int = 10) -> Column:
 
 
 def parse_double(c: Column) -> Column:
-    """Double value of dot-decimal text, else NULL ('NaN', '1234,56', words)."""
+    """Double value of dot-decimal text, else NULL ('NaN', '1234,56', words).
+
+    Text whose value exceeds the range of a double is NULL too, not infinity.
+    """
     t = ascii_trim(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def parse_whole_number(c: Column) -> Column:
@@ -47,7 +51,10 @@ def parse_whole_number(c: Column) -> Column:
     '2010.0' gives 2010, '2010.7' gives 2010, 'n/a' and out-of-range values
     give NULL.
     """
-    return parse_decimal(c, 38, 10).try_cast("int")
+    t = ascii_trim(c)
+    whole = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
+    digits = F.when(whole.rlike("[0-9]"), whole).otherwise("0")
+    return F.when(t.rlike(DECIMAL_PATTERN), digits.try_cast("int"))
 
 
 def parse_iso_date(c: Column) -> Column:

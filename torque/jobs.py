@@ -26,9 +26,9 @@ from torque.plans import (
 from torque.plans import customers as customer_plans
 from torque.plans import batches, models, publishing
 from torque.plans.dashboard import Filters
-from torque.sources import synthetic
 from torque.sources.lake import (
     committed_versions,
+    file_states,
     read_batches,
     read_raw,
     read_table,
@@ -326,7 +326,10 @@ def raw_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quarantine_rejected_orders(raw(spark, source_dir, "ordens"))
+    """Write the rejected order rows to the quarantine table and return it."""
+    path = f"{_lake(spark, source_dir)}/quarantine/ordens"
+    write_table(quality.quarantine_rejected_orders(raw(spark, source_dir, "ordens")), path)
+    return read_table(spark, path)
 
 
 # -- approximate analytics and sampling -----------------------------------
@@ -351,25 +354,21 @@ def stratified_order_sample(
 
 # -- re-sent orders: streams, merge and late arrivals ----------------------
 
-FEED_FILES = f"{BATCH_TABLE}.parquet"
-
-
 def stream_ingest_order_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Catch the versions stream up (exactly-once landing), then return the
-    valid cleaned versions it holds."""
-    folder = feeds.feed_folder(spark, f"{source_dir}/{FEED_FILES}", "order-versions")
-    feeds.land_versions(
-        spark, source_dir, f"{folder}/table", f"{folder}/checkpoint", file_pattern=FEED_FILES
-    )
-    return feeds.read_landed_versions(spark, f"{folder}/table")
+    """Catch the versions stream up (exactly-once landing), then publish the
+    valid cleaned versions it holds as a processed table and return that."""
+    feed = f"{source_dir}/{BATCH_TABLE}.parquet"
+    folder = feeds.feed_folder(spark, feed, "order-versions")
+    feeds.land_versions(spark, feed, f"{folder}/table", f"{folder}/checkpoint")
+    write_table(feeds.read_landed_versions(spark, f"{folder}/table"), f"{folder}/valid")
+    return read_table(spark, f"{folder}/valid")
 
 
 def streaming_arrival_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, distinct orders and completed rows per arrival hour."""
-    folder = feeds.feed_folder(spark, f"{source_dir}/{FEED_FILES}", "hourly-arrivals")
-    feeds.land_hourly_counts(
-        spark, source_dir, f"{folder}/table", f"{folder}/checkpoint", file_pattern=FEED_FILES
-    )
+    feed = f"{source_dir}/{BATCH_TABLE}.parquet"
+    folder = feeds.feed_folder(spark, feed, "hourly-arrivals")
+    feeds.land_hourly_counts(spark, feed, f"{folder}/table", f"{folder}/checkpoint")
     return feeds.hourly_counts(spark, f"{folder}/table")
 
 
@@ -388,10 +387,10 @@ def merged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_order_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the re-sent versions into the processed orders table (a new
-    committed version of it) and return the merged table."""
-    path = f"{_lake(spark, source_dir)}/processed/ordens_merged"
-    write_table(merged_orders(spark, source_dir), path)
+    """Merge the re-sent versions into the processed orders table: its next
+    committed version holds the merged orders, which later reports read."""
+    path = f"{_processed(spark, source_dir)}/ordens"
+    write_table(batches.merge_versions(read_table(spark, path), _versions(spark, source_dir)), path)
     return read_table(spark, path)
 
 
@@ -412,74 +411,44 @@ def late_arrival_report(spark: SparkSession, source_dir: str, limite_dias: int =
 # -- lake jobs: cleaning, publishing, dashboard export ---------------------
 
 def _lake(spark: SparkSession, source_dir: str) -> str:
-    """The shared-folder lake area that belongs to one set of raw exports."""
-    digest = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:12]
+    """The shared-folder lake area that belongs to the exports as they are now.
+
+    Replaced exports get an area of their own, so no job ever reports from
+    tables that were cleaned from older files.
+    """
+    places = [f"{source_dir}/{table}{ending}" for table in RAW_TABLES for ending in (".parquet", "")]
+    files = [state for place in places for state in file_states(spark, place)]
+    digest = hashlib.sha1(repr((source_dir, files)).encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/lake/{digest}"
 
 
-def clean_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean the four raw exports into processed tables; rows read and written."""
-    return publishing.clean_raw_tables(spark, source_dir, f"{_lake(spark, source_dir)}/processed")
-
-
-def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the six reports as CSV from the processed tables, cleaning the
-    raw exports first when no processed version exists yet."""
-    lake = _lake(spark, source_dir)
-    processed = f"{lake}/processed"
-    if not all(committed_versions(spark, f"{processed}/{t}") for t in ("clientes", "pecas", "ordens")):
+def _processed(spark: SparkSession, source_dir: str) -> str:
+    """The processed tables of the current exports, cleaned first if they are not there yet."""
+    processed = f"{_lake(spark, source_dir)}/processed"
+    if not all(committed_versions(spark, f"{processed}/{t}") for t in RAW_TABLES):
         publishing.clean_raw_tables(spark, source_dir, processed)
-    return publishing.publish_reports(spark, processed, f"{lake}/results")
+    return processed
 
 
-def refresh_dashboard(spark: SparkSession, source_dir: str, **filters) -> DataFrame:
-    """Compute and export the eleven dashboard cards for one filter set."""
-    return publishing.refresh_dashboard(
-        spark, orders(spark, source_dir), f"{_lake(spark, source_dir)}/dashboard", _filters(**filters)
+def clean_raw_tables(spark: SparkSession, source_dir: str, formato: str = "parquet") -> DataFrame:
+    """Clean the four raw exports (``parquet`` or ``csv``) into processed tables; rows read and written."""
+    return publishing.clean_raw_tables(
+        spark, source_dir, f"{_lake(spark, source_dir)}/processed", formato
     )
 
 
-# -- synthetic exports sized like the given ones ---------------------------
-
-def _raw_count(spark: SparkSession, source_dir: str, table: str) -> int:
-    return raw(spark, source_dir, table).count()
-
-
-def generate_customers(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """As many synthetic customers as the given customer export holds."""
-    return synthetic.generate_customers(spark, _raw_count(spark, source_dir, "clientes"), seed)
-
-
-def generate_parts(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """As many synthetic catalogue rows as the given parts export holds."""
-    return synthetic.generate_parts(spark, _raw_count(spark, source_dir, "pecas"), seed)
-
-
-def generate_orders(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """As many synthetic orders as the given order export holds, pointing at
-    synthetic customers and parts sized like the given exports."""
-    return synthetic.generate_orders(
-        spark,
-        _raw_count(spark, source_dir, "ordens"),
-        _raw_count(spark, source_dir, "clientes"),
-        _raw_count(spark, source_dir, "pecas"),
-        seed,
-    )
-
-
-def generate_stock(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """As many synthetic stock movements as the given stock export holds."""
-    return synthetic.generate_stock(
-        spark, _raw_count(spark, source_dir, "estoque"), _raw_count(spark, source_dir, "pecas"), seed
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the six reports as CSV from the processed tables."""
+    return publishing.publish_reports(
+        spark, _processed(spark, source_dir), f"{_lake(spark, source_dir)}/results"
     )
 
 
-def generate_raw_tables(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """Land synthetic raw CSV exports sized like the given exports."""
-    counts = {t: _raw_count(spark, source_dir, t) for t in RAW_TABLES}
-    target = f"{_lake(spark, source_dir)}/synthetic/seed-{seed}"
-    return publishing.generate_raw_tables(
-        spark, target, counts["clientes"], counts["pecas"], counts["ordens"], counts["estoque"], seed
+def refresh_dashboard(spark: SparkSession, source_dir: str, **filters) -> DataFrame:
+    """Compute and export the eleven dashboard cards for one filter set."""
+    processed = read_table(spark, f"{_processed(spark, source_dir)}/ordens")
+    return publishing.refresh_dashboard(
+        spark, processed, f"{_lake(spark, source_dir)}/dashboard", _filters(**filters)
     )
 
 

@@ -40,43 +40,3 @@ def keep_first(
     ]
     w = Window.partitionBy(*keys).orderBy(*sort)
     return df.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")
-
-
-# Exports at most this large (and in few files) are spread by key before
-# parsing; larger ones keep the map-side partial limit that protects hot keys.
-SMALL_EXPORT_BYTES = 1 << 30
-SMALL_EXPORT_FILES = 64
-
-
-def _total_bytes(df: DataFrame, files: list[str]) -> int:
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a small export on ``key`` before it is parsed.
-
-    A small export (one Parquet row group, a single CSV file) is otherwise
-    read, parsed and pre-sorted by one task. Partitioning on the dedup key
-    here moves the one shuffle the keyed window needs anyway ahead of the
-    parsing, so the parsing runs in parallel and the window needs no further
-    exchange. Only exports in fewer files than task slots and no larger than
-    ``SMALL_EXPORT_BYTES`` are spread: for anything bigger the plan keeps the
-    map-side partial limit, so a key repeated in a large share of the rows
-    still sends one row per task into the shuffle.
-    """
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= slots or len(files) > SMALL_EXPORT_FILES:
-        return df
-    if files and _total_bytes(df, files) > SMALL_EXPORT_BYTES:
-        return df
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(partitions, slots), key)

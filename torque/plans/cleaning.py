@@ -28,7 +28,7 @@ from torque.functions.parsing import (
     parse_whole_number,
 )
 from torque.functions.status import STOCK_OUT
-from torque.operators.dedup import keep_first, spread_by_key
+from torque.operators.dedup import keep_first
 from torque.sources.schemas import (
     CUSTOMER_COLUMNS,
     ORDER_COLUMNS,
@@ -47,7 +47,7 @@ def _cast_and_dedup(
     """Cast ``casts`` in place, keeping the raw text of each cast column as a
     tie-breaker, then keep the first row per key."""
     raw_names = {c: f"__raw_{c}" for c in casts}
-    df = spread_by_key(raw, key).select(
+    df = raw.select(
         *[F.col(c) for c in columns],
         *[F.col(c).alias(raw_names[c]) for c in casts],
     ).withColumns(casts)

@@ -20,7 +20,6 @@ from torque.operators.ranking import asc, desc, top_k_per_group
 
 
 # Largest proven size of a set this module broadcasts explicitly.
-MAX_BROADCAST_ITEMS = 10000
 
 
 def _completed(orders: DataFrame) -> DataFrame:
@@ -209,13 +208,7 @@ def service_pair_affinity(orders: DataFrame, suporte_min: float = 0.01) -> DataF
     n = F.lit(float(n_customers))
     item_counts = baskets.groupBy("servico").agg(F.count(F.lit(1)).alias("clientes"))
     frequent = item_counts.filter(F.col("clientes") / n >= F.lit(suporte_min))
-    # At most 1 / suporte_min services can be frequent; broadcast that set only
-    # when the bound is small, otherwise let the planner choose the join.
-    bound = int(1.0 / suporte_min) + 1 if suporte_min > 0 else None
-    frequent_names = frequent.select("servico")
-    if bound is not None and bound <= MAX_BROADCAST_ITEMS:
-        frequent_names = F.broadcast(frequent_names)
-    kept = baskets.join(frequent_names, "servico", "left_semi")
+    kept = baskets.join(frequent.select("servico"), "servico", "left_semi")
     a = kept.select("cliente_id", F.col("servico").alias("servico_a"))
     b = kept.select("cliente_id", F.col("servico").alias("servico_b"))
     pairs = (

@@ -122,15 +122,18 @@ def mechanic_service_matrix(orders: DataFrame) -> DataFrame:
 
 def revenue_rollup_service_payment(orders: DataFrame) -> DataFrame:
     """Completed revenue by service and payment with all subtotals (a cube)."""
-    out = (
-        _completed(orders)
-        .cube("servico", "pagamento")
-        .agg(
-            F.grouping_id().alias("__g"),
-            F.count(F.lit(1)).alias("total_ordens"),
-            F.sum(to_money(F.col("valor_total"))).alias("__total"),
-        )
+    measures = [
+        F.count(F.lit(1)).alias("total_ordens"),
+        F.sum(to_money(F.col("valor_total"))).alias("__total"),
+    ]
+    completed = _completed(orders)
+    groups = completed.cube("servico", "pagamento").agg(F.grouping_id().alias("__g"), *measures)
+    # Without completed orders a cube has no rows; the total comes from a global aggregate.
+    total = completed.agg(*measures).select(
+        F.lit(None).cast("string").alias("servico"), F.lit(None).cast("string").alias("pagamento"),
+        F.lit(3).cast("long").alias("__g"), "total_ordens", F.coalesce("__total", F.lit(0)).alias("__total"),
     )
+    out = groups.where("__g < 3").unionByName(total)
     level = (
         F.when(F.col("__g") == 0, "servico_pagamento")
         .when(F.col("__g") == 1, "servico")

@@ -178,6 +178,9 @@ def raw_quality_report(raw_tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+COPIES_PER_PORTION = 10_000
+
+
 def quarantine_rejected_orders(raw_orders: DataFrame) -> DataFrame:
     """Every raw order row that does not reach the processed table, with the
     first reason that applies: chave_nula, duplicada, cliente_nulo,
@@ -230,6 +233,12 @@ def quarantine_rejected_orders(raw_orders: DataFrame) -> DataFrame:
     exploded = flagged.select(*columns, F.inline(entries)).filter(
         F.col("motivo").isNotNull() & (F.col("n") > 0)
     )
-    return exploded.select(
-        *columns, "motivo", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("__i")
-    ).drop("__i")
+    # A row repeated very often is written by many tasks: its copies are dealt
+    # out in portions before they are expanded.
+    last = F.floor((F.col("n") - 1) / COPIES_PER_PORTION)
+    portions = exploded.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("__portion"))
+    copies = F.least(F.lit(COPIES_PER_PORTION), F.col("n") - F.col("__portion") * COPIES_PER_PORTION)
+    tasks = int(raw_orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return portions.repartition(tasks, "ordem_id", "__portion").select(
+        *columns, "motivo", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("__copy")
+    ).drop("__copy")

@@ -21,7 +21,6 @@ from torque.sources.schemas import (
     ARRIVAL_COLUMN,
     BATCH_TABLE,
     RAW_COLUMNS,
-    raw_schema,
 )
 
 VERSION_PREFIX = "version-"
@@ -69,10 +68,8 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parqu
             spark.read.option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
-            .option("enforceSchema", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .schema(raw_schema(table))
             .csv(f"{source_dir}/{table}")
         )
     else:
@@ -80,6 +77,20 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parqu
     return df.select([F.col(c).cast("string").alias(c) for c in columns])
 
 
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and modification time of the data files at ``path`` (a file or folder)."""
+    fs, jvm = _fs(spark, path)
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    found = []
+    if fs.exists(root):
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def read_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Re-sent order versions as a batch: order text columns plus arrival time."""
     df = spark.read.parquet(f"{source_dir}/{BATCH_TABLE}.parquet")

@@ -21,13 +21,14 @@ Two streaming jobs consume it:
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torque.functions.parsing import ascii_trim
 from torque.functions.status import COMPLETED_PREFIX
-from torque.sources.lake import work_root
+from torque.sources.lake import file_states, read_table, work_root, write_table
 from torque.sources.schemas import ARRIVAL_COLUMN, ORDER_COLUMNS, batch_schema
 from torque.streaming.versions import cast_versions, resolve_versions
 
@@ -35,10 +36,25 @@ HOUR = "1 hour"
 
 
 def feed_folder(spark: SparkSession, source: str, purpose: str) -> str:
-    """A stable folder for a feed's sink and checkpoint under the shared
-    working folder, so a rerun on the same feed resumes where it stopped."""
+    """The folder for a feed's sink and checkpoint under the shared working folder.
+
+    A rerun on the same feed, or on one that has gained files, resumes where it
+    stopped. When a file that was already read has changed or gone, the feed was
+    replaced, and a new folder starts it from the beginning.
+    """
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/streams/{purpose}-{digest}"
+    base = f"{work_root(spark)}/streams/{purpose}-{digest}"
+    files = file_states(spark, source)
+    try:
+        known = read_table(spark, f"{base}/files").collect()
+    except FileNotFoundError:
+        known = []
+    same = bool(known) and {(r.path, r.length, r.modified) for r in known} <= set(files)
+    run = known[0].run if same else uuid.uuid4().hex
+    if not same or len(files) > len(known):
+        seen = spark.createDataFrame([(*f, run) for f in files], "path string, length long, modified long, run string")
+        write_table(seen.coalesce(1), f"{base}/files")
+    return f"{base}/{run}"
 
 
 def read_feed(
@@ -57,7 +73,8 @@ def read_feed(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    df = reader.parquet(source)
+    # Written as a pattern, the path may name a single file as well as a folder.
+    df = reader.parquet(source if source.endswith("*") else f"{source[:-1]}[{source[-1]}]")
     return df.select(*[F.col(c) for c in ORDER_COLUMNS], F.col(ARRIVAL_COLUMN))
 
 
