@@ -38,12 +38,7 @@ _NO_LETTER = np.ones(256, bool)
 _NO_LETTER[[*b"abcdefghijklmnopqrstuvwxyz0123456789'", *range(128, 256)]] = False
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed features of each text: ``ids[first[i]:first[i + 1]]``.
-
-    Features are lower-case words and their first 4, 5 and 6 bytes, so inflected
-    and altered forms of a word share some. Null and empty texts have none.
-    """
+def _slice_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     buffer = text_buffer(pc.utf8_lower(texts.cast(pa.large_string())))
     words = find_words(buffer, _NO_LETTER)
     owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(words.first))
@@ -62,6 +57,19 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (keys & np.uint64((1 << BITS) - 1)).astype(np.int32), first
 
 
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashed features of each text: ``ids[first[i]:first[i + 1]]``.
+
+    Features are lower-case words and their first 4, 5 and 6 bytes, so inflected
+    and altered forms of a word share some. Null and empty texts have none.
+    """
+    slices = text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
+    found = [_slice_features(part["text"]) for part in slices]
+    counts = np.concatenate([np.zeros(0, np.int64), *(np.diff(first) for _, first in found)])
+    ids = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in found)])
+    return ids, np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+
+
 def logits(ids: np.ndarray, first: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Sum of feature weights per text plus the bias, which is the last weight."""
     sums = np.concatenate([[0.0], np.cumsum(weights[ids], dtype=np.float64)])

@@ -20,7 +20,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _CHUNK = 1 << 16
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 2_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
