@@ -20,6 +20,8 @@ from torque.llm.wordhash import RangeHasher, mix, text_buffer, text_slices
 from torque.llm.workspace import stored
 
 BITS = 16
+#: Labelled good texts that the first model counts at most, on average; the second counts all texts.
+MAX_GOOD = 100_000
 _KINDS = np.ones(256, np.int8)  # 0: white space, 1: letters and digits, 2: other ASCII signs
 _KINDS[:128] = 2
 _KINDS[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"]] = 1
@@ -126,7 +128,10 @@ def gumbel(key: str, seed: int) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def resample(documents: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0) -> DataFrame:
+def resample(
+    documents: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0,
+    max_good: int = MAX_GOOD,
+) -> DataFrame:
     """``doc_id, log_weight, sample_key, kept`` for every row of ``documents``.
 
     ``labels`` has ``doc_id, quality`` (1: good). ``share`` of the documents is
@@ -139,7 +144,11 @@ def resample(documents: DataFrame, labels: DataFrame, share: float | None = None
     if share is None:
         share = rated.agg(F.avg(F.col("good").cast("double"))).first()[0]
         share = 1.0 if share is None else share
-    counts = count_ngrams(documents.select("doc_id", "text").join(rated.where("good"), "doc_id", "left"))
+    good = rated.where("good")
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = good.where(draw < max_good / max(good.count(), 1))
+    # The sample's size is bounded, so texts are counted where they are read.
+    counts = count_ngrams(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left"))
     weights = weigh(documents, log_ratios(counts))
     keyed = stored(weights.withColumn("sample_key", F.col("log_weight") + gumbel("doc_id", seed)), "weights")
     border = kth_largest(keyed, "sample_key", round(share * keyed.count()))
