@@ -41,6 +41,11 @@ def planted_orders(spark, n=6000, seed=1):
     return spark.createDataFrame(rows, SCHEMA).select(*CLEAN_ORDER_COLUMNS)
 
 
+def planted_customers(spark):
+    rows = [(f"CLI{i}", "SP", "Fiat" if i % 2 else None, 2000 + i % 20) for i in range(1, 250)]
+    return spark.createDataFrame(rows, "cliente_id string, estado string, marca_veiculo string, ano_veiculo int")
+
+
 def test_service_days_beat_the_mean_on_held_out_orders(spark):
     out = models.predict_service_days(planted_orders(spark)).filter("conjunto = 'teste'").toPandas()
     assert len(out) > 500
@@ -50,7 +55,7 @@ def test_service_days_beat_the_mean_on_held_out_orders(spark):
 
 
 def test_cancellation_scores_rank_the_planted_risk(spark):
-    scored = models.predict_cancellation(planted_orders(spark)).toPandas()
+    scored = models.predict_cancellation(planted_orders(spark), planted_customers(spark)).toPandas()
     orders = planted_orders(spark).toPandas().set_index("ordem_id")
     scored["risky"] = [
         orders.loc[o, "servico"] == "Pintura" and orders.loc[o, "pagamento"] == "Dinheiro"

@@ -8,16 +8,18 @@ shop's usual choices and can be passed as keywords.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from torque.plans import (
     approx,
     cleaning,
     dashboard,
     inventory,
+    masking,
     operations,
     quality,
     reports,
@@ -165,11 +167,15 @@ def card_most_used_parts(spark: SparkSession, source_dir: str, **filters) -> Dat
 def period_comparison(
     spark: SparkSession,
     source_dir: str,
-    atual=(dt.date(2025, 1, 1), dt.date(2025, 12, 31)),
-    anterior=(dt.date(2024, 1, 1), dt.date(2024, 12, 31)),
+    atual=None,
+    anterior=None,
 ) -> DataFrame:
-    """Defaults compare the last calendar year of the exports with the one before."""
-    return dashboard.period_comparison(orders(spark, source_dir), atual, anterior)
+    """Each period is a pair of dates. Defaults compare the calendar year of
+    the latest check-in with the one before."""
+    cleaned = orders(spark, source_dir)
+    year = F.year(customer_plans.latest_check_in(cleaned))
+    whole = lambda y: (F.make_date(y, F.lit(1), F.lit(1)), F.make_date(y, F.lit(12), F.lit(31)))
+    return dashboard.period_comparison(cleaned, atual or whole(year), anterior or whole(year - 1))
 
 
 # -- customers -------------------------------------------------------------
@@ -214,6 +220,40 @@ def service_pair_affinity(spark: SparkSession, source_dir: str, suporte_min: flo
     return customer_plans.service_pair_affinity(orders(spark, source_dir), suporte_min)
 
 
+def customer_vehicle_age_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_plans.customer_vehicle_age_mix(
+        orders(spark, source_dir), customers(spark, source_dir)
+    )
+
+
+def merge_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per person. Also writes the orders with the surviving ids
+    as the table ``merged_customers/ordens`` of the lake."""
+    folder, cleaned = f"{_lake(spark, source_dir)}/merged_customers", orders(spark, source_dir)
+    write_table(
+        customer_plans.merge_duplicate_customers(cleaned, customers(spark, source_dir)), f"{folder}/clientes"
+    )
+    merged = read_table(spark, f"{folder}/clientes")
+    write_table(customer_plans.with_surviving_customers(cleaned, merged), f"{folder}/ordens")
+    return merged
+
+
+def mask_personal_data(
+    spark: SparkSession, source_dir: str, segredo: str | None = None, k: int = 5
+) -> DataFrame:
+    """Customers without personal data. Also writes them and the orders with
+    matching codes as tables in ``masked`` of the lake.
+
+    Codes are the same in each run with the same ``segredo``; without one, each
+    run draws its own.
+    """
+    secret = segredo.encode() if segredo else secrets.token_bytes(32)
+    folder = f"{_lake(spark, source_dir)}/masked"
+    write_table(masking.mask_customers(customers(spark, source_dir), secret, k), f"{folder}/clientes")
+    write_table(masking.mask_orders(orders(spark, source_dir), secret), f"{folder}/ordens")
+    return read_table(spark, f"{folder}/clientes")
+
+
 # -- operations ------------------------------------------------------------
 
 def open_orders_aging(spark: SparkSession, source_dir: str, data_referencia=None) -> DataFrame:
@@ -223,6 +263,10 @@ def open_orders_aging(spark: SparkSession, source_dir: str, data_referencia=None
     return operations.open_orders_aging(cleaned, ref)
 
 
+def service_backlog_by_mechanic(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.service_backlog_by_mechanic(orders(spark, source_dir))
+
+
 def daily_shop_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.daily_shop_occupancy(orders(spark, source_dir))
 
@@ -287,6 +331,12 @@ def monthly_stock_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.monthly_stock_flow(stock(spark, source_dir), parts(spark, source_dir))
 
 
+def part_reorder_alerts(spark: SparkSession, source_dir: str, dias: int = 30) -> DataFrame:
+    return inventory.part_reorder_alerts(
+        stock(spark, source_dir), orders(spark, source_dir), parts(spark, source_dir), dias
+    )
+
+
 def supplier_inbound_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.supplier_inbound_volume(stock(spark, source_dir))
 
@@ -404,6 +454,13 @@ def monthly_revenue_after_upsert(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
+def order_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every past state of each order as the table ``history/ordens`` of the lake and return it."""
+    path = f"{_lake(spark, source_dir)}/history/ordens"
+    write_table(batches.order_version_history(orders(spark, source_dir), _versions(spark, source_dir)), path)
+    return read_table(spark, path)
+
+
 def late_arrival_report(spark: SparkSession, source_dir: str, limite_dias: int = 30) -> DataFrame:
     return batches.late_arrival_report(_versions(spark, source_dir), limite_dias)
 
@@ -469,4 +526,9 @@ def predict_service_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def predict_cancellation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.predict_cancellation(orders(spark, source_dir))
+    return models.predict_cancellation(orders(spark, source_dir), customers(spark, source_dir))
+
+
+def forecast_part_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.forecast_part_demand(orders(spark, source_dir))
+

@@ -76,6 +76,7 @@ def nearest_rank_bucketed(
     value: Column | str,
     probs: Mapping[str, float],
     buckets: int = 64,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact nearest-rank quantiles for values with many distinct values.
 
@@ -92,14 +93,15 @@ def nearest_rank_bucketed(
        to find the exact value.
 
     The approximate boundaries only decide how work is split; the answer is
-    exact whatever they are.
+    exact whatever they are. ``weight`` names a column with the number of rows
+    that each row stands for, if ``df`` is a histogram already.
     """
     v = F.col(value) if isinstance(value, str) else value
     hist = (
-        df.select(*groups, v.alias("__v"))
+        df.select(*groups, v.alias("__v"), (F.col(weight) if weight else F.lit(1)).alias("__w"))
         .filter(F.col("__v").isNotNull())
         .groupBy(*groups, "__v")
-        .agg(F.count(F.lit(1)).alias("__c"))
+        .agg(F.sum("__w").alias("__c"))
     )
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = hist.groupBy(*groups).agg(

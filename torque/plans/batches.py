@@ -9,7 +9,7 @@ or split, yields the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from torque.functions.exact import percent
@@ -82,3 +82,27 @@ def late_arrival_report(versions: DataFrame, limite_dias: int = 30) -> DataFrame
         F.col("atraso_max_dias").cast("int"),
         percent(F.col("atrasadas"), F.col("versoes")).alias("pct_atrasadas"),
     )
+
+
+def order_version_history(base: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every state an order has had, with the time from and until which it was valid.
+
+    An order starts with its base row, if any, followed by its versions by
+    arrival. Neighbouring equal states are one period; the last has no end.
+    """
+    columns = cleaning.CLEAN_ORDER_COLUMNS
+    states = base.select(*columns, F.lit(None).cast("timestamp").alias("valido_de"), F.lit(0).alias("__sent"))
+    sent = versions.select(*columns, F.col(ARRIVAL_COLUMN).alias("valido_de"), F.lit(1).alias("__sent"))
+    in_order = Window.partitionBy("ordem_id").orderBy("__sent", F.col("valido_de").asc_nulls_first())
+    state = F.struct(*columns)
+    periods = (
+        states.unionByName(sent)
+        .withColumn("__same", F.lag(state).over(in_order).eqNullSafe(state))
+        .filter("not __same")
+    )
+    return periods.select(
+        *columns,
+        F.row_number().over(in_order).alias("versao"),
+        "valido_de",
+        F.lead("valido_de").over(in_order).alias("valido_ate"),
+    )

@@ -11,26 +11,29 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from torque.functions.exact import percent, round_half_away, round_ratio, to_money
+from torque.functions.exact import percent, round_decimal_ratio, round_half_away, round_ratio, to_money
 from torque.functions.status import completed_exact
+from torque.operators.joins import spread_join
 from torque.operators.ranking import asc, desc, top_k_per_group
 
 
-# Largest proven size of a set this module broadcasts explicitly.
-
-
 def _completed(orders: DataFrame) -> DataFrame:
     return orders.filter(completed_exact(F.col("status")))
 
 
+def _taxpayer_key() -> Column:
+    """The digits of ``cpf`` if there are exactly 11, else NULL."""
+    digits = F.regexp_replace(F.col("cpf"), "[^0-9]", "")
+    return F.when(F.length(digits) == 11, digits)
+
+
 def shared_taxpayer_customers(customers: DataFrame) -> DataFrame:
     """Taxpayer numbers (digits only, exactly 11) held by two or more ids."""
-    key = F.regexp_replace(F.col("cpf"), "[^0-9]", "")
-    keyed = customers.select(key.alias("cpf_digitos"), "cliente_id", "nome").filter(
-        F.length("cpf_digitos") == 11
+    keyed = customers.select(_taxpayer_key().alias("cpf_digitos"), "cliente_id", "nome").filter(
+        F.col("cpf_digitos").isNotNull()
     )
     return (
         keyed.groupBy("cpf_digitos")
@@ -68,9 +71,9 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     ).withColumn("retencao_pct", percent(F.col("clientes_ativos"), F.col("clientes_coorte")))
 
 
-def latest_check_in(orders: DataFrame) -> dt.date | None:
-    """The latest check-in date among the orders (a single scalar)."""
-    return orders.agg(F.max("data_entrada")).first()[0]
+def latest_check_in(orders: DataFrame) -> Column:
+    """The latest check-in date among the orders, as a subquery of the plan that uses it."""
+    return orders.agg(F.max("data_entrada")).scalar()
 
 
 def customer_churn_flags(
@@ -190,8 +193,8 @@ def service_pair_affinity(orders: DataFrame, suporte_min: float = 0.01) -> DataF
 
     A pair's support never exceeds either service's support, so only
     services that are frequent on their own can form a frequent pair. There
-    are at most ``1 / suporte_min`` of them, which bounds the pairs formed per
-    customer by that parameter rather than by the data.
+    are at most ``m / suporte_min`` of them, where ``m`` is the mean number of
+    different services per customer.
     """
     baskets = (
         _completed(orders)
@@ -199,13 +202,7 @@ def service_pair_affinity(orders: DataFrame, suporte_min: float = 0.01) -> DataF
         .select("cliente_id", "servico")
         .distinct()
     )
-    n_customers = baskets.select("cliente_id").distinct().count()
-    if n_customers == 0:
-        return orders.sparkSession.createDataFrame(
-            [], "servico_a string, servico_b string, clientes_ab long, suporte double, "
-            "confianca double, lift double"
-        )
-    n = F.lit(float(n_customers))
+    n = baskets.agg(F.count_distinct("cliente_id").cast("double")).scalar()
     item_counts = baskets.groupBy("servico").agg(F.count(F.lit(1)).alias("clientes"))
     frequent = item_counts.filter(F.col("clientes") / n >= F.lit(suporte_min))
     kept = baskets.join(frequent.select("servico"), "servico", "left_semi")
@@ -234,3 +231,59 @@ def service_pair_affinity(orders: DataFrame, suporte_min: float = 0.01) -> DataF
             (confidence / (F.col("__cb") / n)).alias("lift"),
         )
     )
+
+
+def customer_vehicle_age_mix(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Completed orders and revenue of known customers per five-year band of
+    the vehicle's model year, with the vehicle's mean age at check-in."""
+    per_customer = _completed(orders).groupBy("cliente_id").agg(
+        F.count(F.lit(1)).alias("ordens"),
+        F.sum(to_money(F.col("valor_total"))).alias("__spend"),
+        F.sum("ano").alias("__years"),
+    )
+    joined = per_customer.join(customers.select("cliente_id", "ano_veiculo"), "cliente_id")
+    bands = joined.groupBy((F.col("ano_veiculo") - F.col("ano_veiculo") % 5).alias("__from")).agg(
+        F.sum("ordens").alias("total_ordens"),
+        F.count(F.lit(1)).alias("clientes"),
+        F.sum("__spend").alias("__total"),
+        F.sum(F.col("__years") - F.col("ordens") * F.col("ano_veiculo")).alias("__ages"),
+    )
+    everything = F.sum("__total").over(Window.partitionBy())  # one row per band
+    return bands.select(
+        F.concat_ws("-", "__from", F.col("__from") + 4).alias("faixa_ano"),
+        "total_ordens",
+        "clientes",
+        round_half_away(F.col("__total"), 2).alias("receita_total"),
+        round_ratio(F.col("__total"), F.col("total_ordens"), 2, num_places=2).alias("ticket_medio"),
+        round_decimal_ratio(F.col("__total") * F.lit(100), everything, 2).alias("participacao_pct"),
+        round_ratio(F.col("__ages"), F.col("total_ordens"), 1).alias("idade_media"),
+    )
+
+
+def merge_duplicate_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One record per person: customers with the same valid taxpayer number are one.
+
+    The first id survives; each contact column comes from the first id that
+    has it. Completed visits and spend are those of all the person's ids.
+    """
+    person = F.coalesce(_taxpayer_key(), F.concat(F.lit("id "), F.col("cliente_id")))
+    spent = _spend(orders).select("cliente_id", "total_visitas", "__spend")
+    contact = ["nome", "telefone", "email", "cidade", "estado"]
+    merged = customers.join(spent, "cliente_id", "left").groupBy(person.alias("__person")).agg(
+        F.min("cliente_id").alias("cliente_id"),
+        F.array_sort(F.collect_set("cliente_id")).alias("ids"),
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("cliente_id"))).alias(c) for c in contact],
+        F.array_sort(F.collect_set("placa")).alias("placas"),
+        F.coalesce(F.sum("total_visitas"), F.lit(0)).alias("total_visitas"),
+        F.coalesce(round_half_away(F.sum("__spend"), 2), F.lit(0.0)).alias("gasto_total"),
+    )
+    return merged.drop("__person")
+
+
+def with_surviving_customers(orders: DataFrame, merged: DataFrame) -> DataFrame:
+    """``orders`` with the ids in ``merged`` replaced by the surviving one."""
+    replaced = merged.select(F.explode("ids").alias("__old"), F.col("cliente_id").alias("__new")).where("__old <> __new")
+    joined = spread_join(
+        orders, replaced.withColumnRenamed("__old", "cliente_id"), "cliente_id", "ordem_id", "left"
+    )
+    return joined.withColumn("cliente_id", F.coalesce("__new", "cliente_id")).select(orders.columns)

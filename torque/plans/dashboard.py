@@ -204,8 +204,8 @@ CARDS = {
 
 def period_comparison(
     orders: DataFrame,
-    atual: tuple[dt.date | str, dt.date | str],
-    anterior: tuple[dt.date | str, dt.date | str],
+    atual: tuple[dt.date | str | Column, dt.date | str | Column],
+    anterior: tuple[dt.date | str | Column, dt.date | str | Column],
 ) -> DataFrame:
     """Completed count, revenue and mean ticket of two check-in periods, with
     absolute and percentage change. One pass over the orders."""

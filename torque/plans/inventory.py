@@ -159,3 +159,55 @@ def parts_margin_by_category(parts: DataFrame, raw_parts: DataFrame) -> DataFram
         "margem_max",
         F.coalesce(F.col("rejeitadas"), F.lit(0)).cast("long").alias("rejeitadas"),
     )
+
+
+def part_reorder_alerts(stock: DataFrame, orders: DataFrame, parts: DataFrame, dias: int = 30) -> DataFrame:
+    """Runs of days on which a part's net stock was below its use in the last ``dias`` days.
+
+    Stock and recent use only change on days with a movement, a check-in or the
+    end of a check-in's ``dias`` days, so each part is followed over these days
+    alone. A run without an end is a part to reorder now.
+    """
+    dated = orders.select(F.col("data_entrada").alias("dia")).unionByName(stock.select(F.col("data").alias("dia")))
+    first, last = dated.agg(F.min("dia")).scalar(), dated.agg(F.max("dia")).scalar()
+    none = F.lit(0).cast("long")
+    moves = stock.groupBy("peca_id", F.coalesce("data", first).alias("dia")).agg(
+        F.sum("quantidade_signed").alias("stock"), none.alias("used")
+    )
+    uses = orders.filter(F.col("peca_utilizada").isNotNull()).groupBy(
+        F.col("peca_utilizada").alias("peca_id"), "data_entrada"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    recent = uses.select(
+        "peca_id",
+        F.inline(
+            F.array(
+                F.struct(F.col("data_entrada").alias("dia"), none.alias("stock"), F.col("n").alias("used")),
+                F.struct(F.date_add("data_entrada", dias).alias("dia"), none.alias("stock"), (-F.col("n")).alias("used")),
+            )
+        ),
+    )
+    start = parts.select("peca_id", first.alias("dia"), none.alias("stock"), none.alias("used"))
+    changes = (
+        moves.unionByName(recent)
+        .join(parts.select("peca_id"), "peca_id", "left_semi")
+        .unionByName(start)
+        .filter(F.col("dia") <= last)
+        .groupBy("peca_id", "dia")
+        .agg(F.sum("stock").alias("stock"), F.sum("used").alias("used"))
+    )
+    by_day = Window.partitionBy("peca_id").orderBy("dia")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    levels = changes.select(
+        "peca_id", "dia", F.lead("dia").over(by_day).alias("next"),
+        F.sum("stock").over(so_far).alias("saldo"), F.sum("used").over(so_far).alias("needed"),
+    ).withColumn("short", F.col("saldo") < F.col("needed"))
+    runs = levels.withColumn("run", F.count_if(~F.col("short")).over(so_far)).filter("short")
+    alerts = runs.groupBy("peca_id", "run").agg(
+        F.min("dia").alias("inicio"),
+        F.when(F.count_if(F.col("next").isNull()) == 0, F.date_sub(F.max("next"), 1)).alias("fim"),
+        F.min("saldo").cast("long").alias("saldo_minimo"),
+        F.max(F.col("needed") - F.col("saldo")).cast("long").alias("falta_maxima"),
+    )
+    return alerts.join(parts.select("peca_id", "nome", "fornecedor"), "peca_id").select(
+        "peca_id", "nome", "fornecedor", "inicio", "fim", "saldo_minimo", "falta_maxima"
+    )

@@ -17,15 +17,13 @@ so they do not depend on partitioning.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from torque.functions.exact import to_money
@@ -37,7 +35,7 @@ def _completed(orders: DataFrame) -> DataFrame:
     return orders.filter(completed_exact(F.col("status")))
 
 
-def customer_features(orders: DataFrame, customers: DataFrame, reference: dt.date) -> DataFrame:
+def customer_features(orders: DataFrame, customers: DataFrame, reference: Column) -> DataFrame:
     """Recency (days since last completed visit), frequency and spend per
     known customer with at least one completed visit."""
     per_customer = _completed(orders).groupBy("cliente_id").agg(
@@ -46,12 +44,12 @@ def customer_features(orders: DataFrame, customers: DataFrame, reference: dt.dat
         F.max("data_entrada").alias("ultima_visita"),
     )
     return per_customer.join(customers.select("cliente_id", "nome"), "cliente_id").withColumn(
-        "dias_sem_visita", F.datediff(F.lit(reference), F.col("ultima_visita"))
+        "dias_sem_visita", F.datediff(reference, F.col("ultima_visita"))
     )
 
 
 def customer_segments(
-    orders: DataFrame, customers: DataFrame, reference: dt.date, k: int = 4, seed: int = 7
+    orders: DataFrame, customers: DataFrame, reference: Column, k: int = 4, seed: int = 7
 ) -> DataFrame:
     """Each customer's segment (0..k-1) from k-means on RFM features."""
     feats = customer_features(orders, customers, reference).withColumns(
@@ -139,35 +137,42 @@ def predict_service_days(orders: DataFrame, test_fraction: float = 0.2, seed: in
     )
 
 
-def cancellation_features(orders: DataFrame) -> DataFrame:
-    """Order features plus the share of the customer's other orders that
-    were cancelled (the order itself is left out, so its label never leaks)."""
-    self_cancelled = F.coalesce(F.col("status") == CANCELLED, F.lit(False)).cast("long")
-    history = orders.groupBy("cliente_id").agg(
+def cancellation_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Features of each order, of its customer's vehicle, and the share of the
+    customer's orders of earlier days that were cancelled.
+
+    Orders are joined by customer and day, so no customer's orders meet in one task.
+    """
+    days = orders.groupBy("cliente_id", "data_entrada").agg(
         F.count(F.lit(1)).alias("__n"),
         F.count_if(F.coalesce(F.col("status") == CANCELLED, F.lit(False))).alias("__c"),
     )
-    return orders.join(history, "cliente_id", "left").withColumns(
+    earlier = Window.partitionBy("cliente_id").orderBy("data_entrada").rowsBetween(Window.unboundedPreceding, -1)
+    history = days.select(
+        "cliente_id", "data_entrada",
+        F.coalesce(F.sum("__c").over(earlier) / F.sum("__n").over(earlier), F.lit(0.0)).alias("__taxa_cliente"),
+    ).join(customers.select("cliente_id", "estado", "marca_veiculo", "ano_veiculo"), "cliente_id", "left")
+    return orders.join(history, ["cliente_id", "data_entrada"]).withColumns(
         {
             "__valor": F.log1p(F.greatest(F.col("valor_total"), F.lit(0.0))),
             "__dias": F.col("dias_servico").cast("double"),
             "__tem_peca": F.col("peca_utilizada").isNotNull().cast("double"),
-            "__taxa_cliente": F.when(
-                F.col("__n") > 1, (F.col("__c") - self_cancelled) / (F.col("__n") - 1)
-            ).otherwise(F.lit(0.0)).cast("double"),
+            "__idade_veiculo": F.coalesce(F.col("ano") - F.col("ano_veiculo"), F.lit(0)).cast("double"),
             "__servico": F.coalesce(F.col("servico"), F.lit("?")),
             "__pagamento": F.coalesce(F.col("pagamento"), F.lit("?")),
             "__mecanico": F.coalesce(F.col("mecanico"), F.lit("?")),
+            "__estado": F.coalesce(F.col("estado"), F.lit("?")),
+            "__marca": F.coalesce(F.col("marca_veiculo"), F.lit("?")),
         }
     )
 
 
-def predict_cancellation(orders: DataFrame) -> DataFrame:
+def predict_cancellation(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Probability of cancellation for each open order, from a logistic
     regression fitted on cancelled (1) against completed (0) orders."""
-    feats = cancellation_features(orders)
-    cats = ["__servico", "__pagamento", "__mecanico"]
-    numeric = ["__valor", "__dias", "__tem_peca", "__taxa_cliente"]
+    feats = cancellation_features(orders, customers)
+    cats = ["__servico", "__pagamento", "__mecanico", "__estado", "__marca"]
+    numeric = ["__valor", "__dias", "__tem_peca", "__taxa_cliente", "__idade_veiculo"]
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
@@ -187,3 +192,35 @@ def predict_cancellation(orders: DataFrame) -> DataFrame:
         "ordem_id", "cliente_id", "status", "servico",
         F.round(vector_to_array("probability")[1], 4).alias("prob_cancelamento"),
     )
+
+
+def forecast_part_demand(orders: DataFrame) -> DataFrame:
+    """Orders that will need each part per month: the three months after the
+    last check-in, and the latest three as a test.
+
+    A month's forecast is the part's mean monthly use over the twelve months
+    before the forecast starts. Months of the test see no order of their own time.
+    """
+    month = F.col("ano") * 12 + F.col("mes") - 1
+    last = orders.agg(F.max(month)).scalar()
+    ago = (last - month).alias("__ago")
+    uses = orders.filter(F.col("peca_utilizada").isNotNull()).groupBy("peca_utilizada", ago).agg(
+        F.count(F.lit(1)).alias("__uses")
+    )
+    within = lambda a, b: F.coalesce(F.sum(F.when(F.col("__ago").between(a, b), F.col("__uses"))), F.lit(0))
+    per_part = uses.groupBy("peca_utilizada").agg(
+        (within(3, 14) / 12).alias("__before"), (within(0, 11) / 12).alias("__now"),
+        *[within(k, k).alias(f"__real{k}") for k in range(3)],
+    )
+    rows = [
+        F.struct(
+            F.lit(-k).alias("__ahead"), F.col("__before" if k >= 0 else "__now").alias("uso_previsto"),
+            (F.col(f"__real{k}") if k >= 0 else F.lit(None).cast("long")).alias("uso_real"),
+        )
+        for k in range(2, -4, -1)
+    ]
+    at = F.col("__ahead") + last
+    return per_part.select("peca_utilizada", F.inline(F.array(*rows))).select(
+        "peca_utilizada", F.floor(at / 12).cast("int").alias("ano"), (at % 12 + 1).cast("int").alias("mes"),
+        "uso_previsto", "uso_real",
+    )

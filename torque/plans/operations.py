@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from torque.functions.exact import (
@@ -30,16 +30,18 @@ from torque.functions.status import (
     WAITING_PART,
     completed_exact,
 )
+from torque.operators.joins import spread_join
 from torque.operators.measures import summarise
 from torque.operators.quantiles import nearest_rank, nearest_rank_bucketed
 from torque.operators.ranking import asc, desc, top_k_per_group
+from torque.plans.customers import latest_check_in
 
 
 def _completed(orders: DataFrame) -> DataFrame:
     return orders.filter(completed_exact(F.col("status")))
 
 
-def open_orders_aging(orders: DataFrame, data_referencia: dt.date) -> DataFrame:
+def open_orders_aging(orders: DataFrame, data_referencia: dt.date | Column) -> DataFrame:
     """Orders still open at ``data_referencia`` with days open and an age band."""
     ref = F.lit(data_referencia).cast("date")
     days = F.datediff(ref, F.col("data_entrada"))
@@ -57,6 +59,44 @@ def open_orders_aging(orders: DataFrame, data_referencia: dt.date) -> DataFrame:
     )
 
 
+AGE_BANDS = {"0-7": 0, "8-30": 8, "31-90": 31, ">90": 91}
+
+
+def service_backlog_by_mechanic(orders: DataFrame) -> DataFrame:
+    """Open orders per day, mechanic and age band, from the first check-in to the last.
+
+    Orders in progress or waiting for a part stay open; all others but
+    cancelled ones are open until the day before check-out. An order becomes a
+    +1 on the day it enters a band and a -1 on the day it leaves it, and a
+    running total over days gives the counts.
+    """
+    closed = F.when(~F.coalesce(F.col("status").isin(*OPEN_STATUSES), F.lit(False)), F.col("data_saida"))
+    changes = []
+    for (band, first), after in zip(AGE_BANDS.items(), [*list(AGE_BANDS.values())[1:], None]):
+        enters = F.date_add("data_entrada", first)
+        leaves = F.least(closed, F.date_add("data_entrada", after)) if after else closed
+        stays = F.coalesce(enters < closed, F.lit(True))
+        for day, delta in ((enters, 1), (leaves, -1)):
+            changes.append(F.struct(F.lit(band).alias("faixa"), F.when(stays, day).alias("dia"), F.lit(delta).alias("delta")))
+    last = latest_check_in(orders)
+    summed = (
+        orders.filter(~F.coalesce(F.col("status") == CANCELLED, F.lit(False)))
+        .select("mecanico", F.inline(F.array(*changes)))
+        .filter(F.col("dia") <= last)
+        .groupBy("mecanico", "faixa", "dia")
+        .agg(F.sum("delta").alias("delta"))
+    )
+    by_day = Window.partitionBy("mecanico", "faixa").orderBy("dia")
+    levels = summed.select(
+        "mecanico", "faixa", "dia",
+        F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("ordens_abertas"),
+        F.coalesce(F.date_sub(F.lead("dia").over(by_day), 1), last).alias("__until"),
+    )
+    return levels.filter("ordens_abertas > 0").select(
+        F.explode(F.sequence("dia", "__until")).alias("dia"), "mecanico", "faixa", "ordens_abertas"
+    )
+
+
 def daily_shop_occupancy(orders: DataFrame) -> DataFrame:
     """Vehicles in the shop per day, overall and at most per mechanic.
 
@@ -171,18 +211,16 @@ def service_duration_stats(orders: DataFrame) -> DataFrame:
 
 def service_price_outliers(orders: DataFrame, limite: float = 5.0) -> DataFrame:
     """Orders whose service price is more than ``limite`` median absolute
-    deviations from the service's median price."""
-    medians = nearest_rank_bucketed(orders, ["servico"], "valor_servico", {"__m": 0.5})
-    with_m = orders.select("ordem_id", "servico", "valor_servico").join(
-        medians.withColumnRenamed("servico", "__s"),
-        F.col("servico").eqNullSafe(F.col("__s")),
-    ).drop("__s")
-    dev = F.abs(to_exact(F.col("valor_servico")) - to_exact(F.col("__m")))
-    with_dev = with_m.withColumn("__dev", dev)
-    mads = nearest_rank_bucketed(with_dev, ["servico"], "__dev", {"__d": 0.5}).withColumnRenamed(
-        "servico", "__s"
-    )
-    scored = with_dev.join(mads, F.col("servico").eqNullSafe(F.col("__s"))).drop("__s")
+    deviations from the service's median price. Both medians come from the
+    service's distinct prices; orders only meet the finished limits."""
+    price, median = to_exact(F.col("valor_servico")), to_exact(F.col("__m"))
+    prices = orders.groupBy("servico", "valor_servico").agg(F.count(F.lit(1)).alias("__rows"))
+    medians = nearest_rank_bucketed(prices, ["servico"], "valor_servico", {"__m": 0.5}, weight="__rows")
+    away = spread_join(prices, medians, "servico", "valor_servico").withColumn("__dev", F.abs(price - median))
+    limits = nearest_rank_bucketed(away, ["servico", "__m"], "__dev", {"__d": 0.5}, weight="__rows")
+    scored = spread_join(
+        orders.select("ordem_id", "servico", "valor_servico"), limits, "servico", "ordem_id"
+    ).withColumn("__dev", F.abs(price - median))
     return scored.filter(
         (F.col("__d") > 0) & (F.col("__dev") > F.lit(str(limite)).cast("decimal(38,10)") * F.col("__d"))
     ).select(

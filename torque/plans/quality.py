@@ -19,6 +19,7 @@ from torque.functions.parsing import (
     parse_whole_number,
 )
 from torque.operators.dedup import keep_first
+from torque.operators.joins import spread_join
 from torque.plans import cleaning
 from torque.sources.schemas import KEYS, ORDER_COLUMNS, RAW_COLUMNS
 
@@ -100,20 +101,23 @@ def orphan_order_references(
     orders: DataFrame, customers: DataFrame, parts: DataFrame
 ) -> DataFrame:
     """Cleaned orders whose customer, or named part, is missing from the
-    cleaned dimensions, so they drop out of joined reports."""
-    known_customers = customers.select("cliente_id", F.lit(True).alias("__c"))
-    known_parts = parts.select(F.col("peca_id").alias("peca_utilizada"), F.lit(True).alias("__p"))
-    joined = orders.join(known_customers, "cliente_id", "left").join(
-        known_parts, "peca_utilizada", "left"
-    )
-    missing_customer = F.col("__c").isNull()
-    missing_part = F.col("peca_utilizada").isNotNull() & F.col("__p").isNull()
-    return joined.filter(missing_customer | missing_part).select(
+    cleaned dimensions, so they drop out of joined reports. The missing ids are
+    found among the distinct ids first."""
+    known_parts = parts.select(F.col("peca_id").alias("peca_utilizada"))
+    joined = orders
+    for key, known, flag in (
+        ("cliente_id", customers.select("cliente_id"), "cliente_ausente"),
+        ("peca_utilizada", known_parts, "peca_ausente"),
+    ):
+        named = orders.select(key).where(F.col(key).isNotNull()).distinct()
+        missing = named.join(known, key, "left_anti").withColumn(flag, F.lit(True))
+        joined = spread_join(joined, missing, key, "ordem_id", "left")
+    return joined.filter("cliente_ausente or peca_ausente").select(
         "ordem_id",
         "cliente_id",
         "peca_utilizada",
-        missing_customer.alias("cliente_ausente"),
-        missing_part.alias("peca_ausente"),
+        F.coalesce("cliente_ausente", F.lit(False)).alias("cliente_ausente"),
+        F.coalesce("peca_ausente", F.lit(False)).alias("peca_ausente"),
         "status",
         "valor_total",
     )

@@ -1,10 +1,10 @@
--- Completed orders, revenue and mean ticket of 2025 against 2024 (check-in dates).
+-- Completed orders, revenue and mean ticket of the latest check-in's year against the year before.
 WITH s AS (
-  SELECT count(*) FILTER (WHERE data_entrada BETWEEN DATE '2025-01-01' AND DATE '2025-12-31') AS n_now,
-         count(*) FILTER (WHERE data_entrada BETWEEN DATE '2024-01-01' AND DATE '2024-12-31') AS n_before,
-         coalesce(sum(CAST(round(valor_total * 100) AS HUGEINT)) FILTER (WHERE data_entrada BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'), 0) AS s_now,
-         coalesce(sum(CAST(round(valor_total * 100) AS HUGEINT)) FILTER (WHERE data_entrada BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'), 0) AS s_before
-  FROM clean_orders WHERE starts_with(lower(status), 'concl')
+  SELECT count(*) FILTER (WHERE year(data_entrada) = last) AS n_now,
+         count(*) FILTER (WHERE year(data_entrada) = last - 1) AS n_before,
+         coalesce(sum(CAST(round(valor_total * 100) AS HUGEINT)) FILTER (WHERE year(data_entrada) = last), 0) AS s_now,
+         coalesce(sum(CAST(round(valor_total * 100) AS HUGEINT)) FILTER (WHERE year(data_entrada) = last - 1), 0) AS s_before
+  FROM clean_orders, (SELECT max(year(data_entrada)) AS last FROM clean_orders) WHERE starts_with(lower(status), 'concl')
 ), v AS (
   SELECT 'ordens_concluidas' AS metrica, CAST(n_now * 100 AS HUGEINT) AS a, CAST(n_before * 100 AS HUGEINT) AS b FROM s
   UNION ALL SELECT 'receita_total', s_now, s_before FROM s
