@@ -48,10 +48,16 @@ def customer_features(orders: DataFrame, customers: DataFrame, reference: Column
     )
 
 
+STARTS = 5
+
+
 def customer_segments(
     orders: DataFrame, customers: DataFrame, reference: Column, k: int = 4, seed: int = 7
 ) -> DataFrame:
-    """Each customer's segment (0..k-1) from k-means on RFM features."""
+    """Each customer's segment (0..k-1) from k-means on RFM features.
+
+    A single start can end in a poor grouping, so the tightest of several is kept.
+    """
     feats = customer_features(orders, customers, reference).withColumns(
         {
             "__r": F.log1p(F.greatest(F.col("dias_sem_visita"), F.lit(0)).cast("double")),
@@ -59,15 +65,18 @@ def customer_segments(
             "__m": F.log1p(F.greatest(F.col("gasto_total"), F.lit(0.0))),
         }
     )
-    pipeline = Pipeline(
+    scale = Pipeline(
         stages=[
             VectorAssembler(inputCols=["__r", "__f", "__m"], outputCol="__raw"),
             StandardScaler(inputCol="__raw", outputCol="__x", withMean=True, withStd=True),
-            KMeans(featuresCol="__x", predictionCol="segmento", k=k, seed=seed),
         ]
     )
-    model = pipeline.fit(feats)
-    return model.transform(feats).select(
+    scaled = scale.fit(feats).transform(feats).persist()
+    fitted = [
+        KMeans(featuresCol="__x", predictionCol="segmento", k=k, seed=seed + i).fit(scaled) for i in range(STARTS)
+    ]
+    model = min(fitted, key=lambda m: m.summary.trainingCost)
+    return model.transform(scaled).select(
         "cliente_id", "nome", "total_visitas", F.round("gasto_total", 2).alias("gasto_total"),
         "dias_sem_visita", F.col("segmento").cast("int").alias("segmento"),
     )
