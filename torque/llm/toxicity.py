@@ -131,16 +131,22 @@ def train_classifiers(
     """Mean weights of the classifiers, each trained by a task of its own.
 
     ``documents`` has ``doc_id, text``; ``confirmed`` holds the ``doc_id`` of
-    confirmed toxic ones. Samples are drawn by a hash of the id.
+    confirmed toxic ones. Samples are drawn by a hash of the id, from ids alone;
+    then only the texts drawn are moved. Documents without an id are left out.
     """
-    marked = documents.join(confirmed.select("doc_id").distinct().withColumn("positive", F.lit(True)), "doc_id", "left")
-    marked = marked.select("doc_id", "text", F.col("positive").isNotNull().alias("positive"))
+    toxic = confirmed.select("doc_id").distinct().withColumn("positive", F.lit(True))
+    marked = documents.select("doc_id").join(toxic, "doc_id", "left").select(
+        "doc_id", F.col("positive").isNotNull().alias("positive")
+    )
     sizes = dict(marked.groupBy("positive").count().collect())
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.when(F.col("positive"), classifiers * max_positive / max(sizes.get(True, 1), 1)).otherwise(
         classifiers * max_unlabelled / max(sizes.get(False, 1), 1)
     )
-    sample = marked.where(draw < share).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(classifiers)))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(classifiers)).alias("part")
+    # The sample sizes bound the ids drawn, however many documents there are.
+    drawn = marked.where(draw < share).select("doc_id", "positive", part).distinct()
+    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
