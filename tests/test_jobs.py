@@ -13,7 +13,7 @@ from rows import raw_table
 from torque import jobs
 from torque.__main__ import parameter
 from torque.plans import cleaning, operations, quality
-from torque.sources.lake import read_batches, read_raw, work_root, write_raw_csv
+from torque.sources.lake import read_batches, read_raw, read_report, work_root, write_raw_csv
 from torque.sources.schemas import RAW_TABLES
 from torque.streaming.versions import valid_versions
 
@@ -58,7 +58,7 @@ def test_reports_follow_replaced_exports_and_the_merge(spark, sf0001):
     def reported():
         jobs.publish_reports(spark, folder).collect()
         path = f"{jobs._lake(spark, folder)}/results/receita_por_servico"
-        return int(spark.read.option("header", True).csv(path).agg(F.sum("total_ordens")).first()[0])
+        return read_report(spark, path).agg(F.sum("total_ordens")).first()[0]
 
     def completed(df):
         return df.where("status = 'Concluído'").count()
@@ -73,11 +73,34 @@ def test_reports_follow_replaced_exports_and_the_merge(spark, sf0001):
     assert _rows(again) == merged
 
 
+def test_audit_notices_reports_older_than_the_orders(spark, sf0001):
+    folder = _exports(sf0001)
+    audit = {r.relatorio: r for r in jobs.audit_published_reports(spark, folder).collect()}
+    assert len(audit) == 6 and all(r.confere for r in audit.values())
+    for report in ("receita_por_servico", "receita_mensal", "formas_pagamento"):
+        assert audit[report].cobertura_pct == 100 and audit[report].receita_relatorio == audit[report].receita_base
+    assert audit["pecas_mais_utilizadas"].ordens_base == jobs.orders(spark, folder).where("peca_utilizada is not null").count()
+    jobs.upsert_order_batches(spark, folder).count()
+    later = {r.relatorio: r for r in jobs.audit_published_reports(spark, folder).collect()}
+    assert not later["receita_mensal"].confere
+    assert later["receita_mensal"].ordens_relatorio == audit["receita_mensal"].ordens_relatorio
+
+
+def test_lake_rebuilt_from_csv_equals_the_direct_one(spark, sf0001):
+    rebuilt = {(r.camada, r.tabela): r.linhas for r in jobs.rebuild_lake_from_csv(spark, sf0001).collect()}
+    assert len(rebuilt) == 25
+    for table, read, written in jobs.clean_raw_tables(spark, sf0001).collect():
+        assert (rebuilt["raw", table], rebuilt["processed", table]) == (read, written)
+    direct = {("results", r.relatorio): r.linhas for r in jobs.publish_reports(spark, sf0001).collect()}
+    assert direct.items() <= rebuilt.items()
+    assert spark.table("receita_mensal").count() == rebuilt["results", "receita_mensal"]
+
+
 def test_dashboard_exports_plain_money(spark, sf0001):
     cards = jobs.refresh_dashboard(spark, sf0001).collect()
     assert len(cards) == 11
     folder = f"{jobs._lake(spark, sf0001)}/dashboard"
-    exported = spark.read.option("header", True).csv(f"{folder}/kpi_completed_revenue").first()[0]
+    exported = read_report(spark, f"{folder}/kpi_completed_revenue", "receita_concluida string").first()[0]
     assert exported == f"{jobs.kpi_completed_revenue(spark, sf0001).first()[0]:.2f}"
 
 

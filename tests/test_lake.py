@@ -41,7 +41,7 @@ def test_publish_reports_writes_one_csv_each(spark, sf0001):
     assert set(counts) == {"receita_por_servico", "receita_mensal", "top_mecanicos",
                            "clientes_recorrentes", "pecas_mais_utilizadas", "formas_pagamento"}
     for folder, n in counts.items():
-        files = glob.glob(os.path.join(results, folder, "*.csv"))
+        files = glob.glob(os.path.join(results, folder, "*", "*.csv"))
         assert len(files) == 1
         with open(files[0], encoding="utf-8") as fh:
             rows = list(csv.reader(fh))
@@ -89,7 +89,7 @@ def test_raw_csv_round_trip_keeps_text_exactly(spark):
     df = raw_table(spark, "clientes", rows)
     folder = tempfile.mkdtemp(prefix="csv-")
     write_raw_csv(df, os.path.join(folder, "clientes"))
-    write_raw_csv(df, os.path.join(folder, "clientes"))  # a rerun replaces the export
+    write_raw_csv(df, os.path.join(folder, "clientes"))  # the newest export counts
     back = read_raw(spark, folder, "clientes", fmt="csv")
     key = lambda r: tuple("" if v is None else v for v in r)
     got = sorted((tuple(r) for r in back.collect()), key=key)

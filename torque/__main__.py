@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"torque-{args.job}").getOrCreate()
     result = job(spark, args.source_dir, **params)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(50, truncate=False)
 

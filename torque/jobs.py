@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import secrets
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,9 @@ from torque.sources.lake import (
     read_batches,
     read_raw,
     read_table,
+    register_views,
     work_root,
+    write_raw_csv,
     write_table,
 )
 from torque.sources.schemas import BATCH_TABLE, RAW_TABLES
@@ -501,6 +504,37 @@ def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def audit_published_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the published report files with the processed tables; publish them first if missing."""
+    processed, results = _processed(spark, source_dir), f"{_lake(spark, source_dir)}/results"
+    if not all(committed_versions(spark, f"{results}/{folder}") for folder in reports.REPORT_FOLDERS.values()):
+        publishing.publish_reports(spark, processed, results)
+    return publishing.audit_reports(spark, processed, results)
+
+
+def rebuild_lake_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the exports as CSV and rebuild tables, reports and cards from those files alone.
+
+    All 25 results are counted; tables, reports and cards become views.
+    """
+    lake = f"{_lake(spark, source_dir)}/from-csv"
+    for table in RAW_TABLES:
+        write_raw_csv(raw(spark, source_dir, table), f"{lake}/raw/{table}")
+    cleaned = publishing.clean_raw_tables(spark, f"{lake}/raw", f"{lake}/processed", "csv")
+    published = publishing.publish_reports(spark, f"{lake}/processed", f"{lake}/results")
+    cards = publishing.refresh_dashboard(spark, read_table(spark, f"{lake}/processed/ordens"), f"{lake}/dashboard")
+    register_views(spark, f"{lake}/processed", f"{lake}/results")
+    register_views(spark, f"{lake}/processed", f"{lake}/dashboard")
+    layers = [
+        ("raw", cleaned.select("tabela", "linhas_lidas")),
+        ("processed", cleaned.select("tabela", "linhas_gravadas")),
+        ("results", published),
+        ("dashboard", cards),
+    ]
+    counted = [rows.toDF("tabela", "linhas").select(F.lit(name).alias("camada"), "tabela", "linhas") for name, rows in layers]
+    return reduce(DataFrame.unionByName, counted)
+
+
 def refresh_dashboard(spark: SparkSession, source_dir: str, **filters) -> DataFrame:
     """Compute and export the eleven dashboard cards for one filter set."""
     processed = read_table(spark, f"{_processed(spark, source_dir)}/ordens")

@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from torque.sources.schemas import (
     ARRIVAL_COLUMN,
@@ -58,19 +59,21 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parqu
     """A raw export as text columns, selected by name in file order.
 
     ``fmt`` is ``parquet`` (``<dir>/<table>.parquet``) or ``csv`` (a folder
-    ``<dir>/<table>`` of CSV files with a header). CSV values may hold quoted
+    ``<dir>/<table>`` of CSV files with a header, or of versions landed by
+    ``write_raw_csv``, of which the newest counts). CSV values may hold quoted
     line breaks, so each CSV file is read whole by one task; exports should
     land as many files (as ``write_raw_csv`` does) to keep reads parallel.
     """
     columns = RAW_COLUMNS[table]
     if fmt == "csv":
+        exports = committed_versions(spark, f"{source_dir}/{table}") or [f"{source_dir}/{table}"]
         df = (
             spark.read.option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .csv(f"{source_dir}/{table}")
+            .csv(exports[-1])
         )
     else:
         df = spark.read.parquet(f"{source_dir}/{table}.parquet")
@@ -99,14 +102,16 @@ def read_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_raw_csv(df: DataFrame, path: str) -> None:
-    """Land a raw export as UTF-8 CSV with a header, keeping padding in values."""
+    """Land a raw export as UTF-8 CSV with a header, keeping padding in values.
+
+    Each export is a new version under ``path``; earlier ones stay.
+    """
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(new_version(path))
     )
 
 
@@ -126,13 +131,18 @@ def committed_versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getParent().toString()) for s in found)
 
 
+def new_version(path: str) -> str:
+    """A folder for the next version of what lies at ``path``; later ones sort last."""
+    return f"{path}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_table(df: DataFrame, path: str) -> int:
     """Write ``df`` as a new committed version of the table at ``path``.
 
     Returns the number of rows written, read back from the committed
     files' Parquet footers (no data pages are scanned).
     """
-    version = f"{path}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version(path)
     df.write.mode("errorifexists").parquet(version)
     return df.sparkSession.read.parquet(version).count()
 
@@ -148,22 +158,34 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 # -- reports ---------------------------------------------------------------
 
 def write_single_csv(df: DataFrame, path: str) -> int:
-    """Replace ``path`` with one UTF-8 CSV file with a header, in ``df``'s order.
+    """Write ``df`` in its order as one UTF-8 CSV file with a header.
+
+    The file is a new version under ``path``, which replaces the earlier ones
+    for all readers.
 
     Returns the number of data rows written, counted from the written file
     (a report is small; the report's own plan is not run twice).
     """
     (
         df.coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
-        .csv(path)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(new_version(path))
     )
-    spark = df.sparkSession
+    return read_report(df.sparkSession, path, df.schema).count()
+
+
+def read_report(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The newest committed report file at ``path``; types are inferred without ``schema``."""
+    versions = committed_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no committed report at {path}")
     reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    return reader.schema(df.schema).csv(path).count()
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    return reader.csv(versions[-1])
 
 
 def register_views(
@@ -186,10 +208,8 @@ def register_views(
         root = jvm.org.apache.hadoop.fs.Path(results_dir)
         if fs.exists(root):
             for status in fs.listStatus(root):
-                if status.isDirectory():
-                    name = status.getPath().getName()
-                    spark.read.option("header", True).option("multiLine", True).option(
-                        "escape", '"'
-                    ).option("inferSchema", True).csv(str(status.getPath().toString())).createOrReplaceTempView(name)
+                name, path = status.getPath().getName(), status.getPath().toString()
+                if committed_versions(spark, path):
+                    read_report(spark, path).createOrReplaceTempView(name)
                     names.append(name)
     return names

@@ -13,8 +13,8 @@ Two streaming jobs consume it:
 
 * ``land_hourly_counts`` pre-aggregates each micro-batch to one row per
   (hour, order) with its row and completion counts, written under a folder
-  named after the batch id. Re-running a batch after a failure overwrites
-  the same folder, so the output is idempotent. The exact hourly totals,
+  named after the batch id. Re-running a batch after a failure adds a version
+  to its folder, and readers take one version a batch, so no row counts twice. The exact hourly totals,
   including distinct orders, are a small aggregation over these partials.
 """
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from torque.functions.parsing import ascii_trim
 from torque.functions.status import COMPLETED_PREFIX
-from torque.sources.lake import file_states, read_table, work_root, write_table
+from torque.sources.lake import committed_versions, file_states, new_version, read_table, work_root, write_table
 from torque.sources.schemas import ARRIVAL_COLUMN, ORDER_COLUMNS, batch_schema
 from torque.streaming.versions import cast_versions, resolve_versions
 
@@ -144,7 +144,7 @@ def land_hourly_counts(
             .groupBy("inicio_janela", "ordem_id")
             .agg(F.count(F.lit(1)).alias("linhas"), F.sum("concluida").alias("concluidas"))
         )
-        partial.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
+        partial.write.parquet(new_version(f"{table}/batch={batch_id:012d}"))
 
     writer = (
         read_feed(spark, source, max_files_per_trigger, file_pattern)
@@ -157,7 +157,9 @@ def land_hourly_counts(
 
 def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """Exact per-hour totals from the landed partials."""
-    partials = spark.read.parquet(table)
+    versions = committed_versions(spark, f"{table}/batch=*")
+    newest = {version.rsplit("/", 1)[0]: version for version in versions}
+    partials = spark.read.parquet(*newest.values())
     return partials.groupBy("inicio_janela").agg(
         F.sum("linhas").cast("long").alias("linhas"),
         F.count_distinct("ordem_id").alias("ordens_distintas"),
