@@ -80,7 +80,8 @@ def test_contained_items_equal_brute_force(spark, documents, texts):
         assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want)
 
 
-def test_repeats_equal_brute_force(documents, texts):
+@pytest.mark.parametrize("heavy", [5000, 20, 1])
+def test_repeats_equal_brute_force(documents, texts, heavy):
     data = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
     for d in data:
@@ -93,11 +94,22 @@ def test_repeats_equal_brute_force(documents, texts):
             if seen[d[i : i + 400]] > 1:
                 gone[i : i + 400] = True
         want[k] = np.frombuffer(d, np.uint8)[~gone].tobytes()
-    got = {r.doc_id: r for r in repeats.cut_repeats(documents).collect()}
+    got = {r.doc_id: r for r in repeats.cut_repeats(documents, heavy).collect()}
     assert {k: bytes(r.kept) for k, r in got.items()} == want
     assert all(r.n_bytes - len(r.kept) == sum(s.end - s.begin for s in r.removed) for r in got.values())
 
 
+def test_no_task_compares_all_surroundings_of_a_common_passage(spark):
+    passage = " ".join(words(2, 200))
+    rows = [(i, " ".join(words(2 * i + 10, 30)) + passage + " ".join(words(2 * i + 11, 30))) for i in range(400)]
+    texts = spark.createDataFrame(rows, "row long, text string").repartition(8)
+    shared = spark.sparkContext.broadcast(repeats.repeated_keys(texts, heavy=50))
+    sent = repeats.around_light_keys(texts, shared).where("around is not null").groupBy("key").count()
+    assert (sent.agg(F.max("count")).first()[0] or 0) <= 50
+    cut = repeats.cut_repeats(texts.withColumnRenamed("row", "doc_id"), heavy=50)
+    assert cut.where(F.octet_length("kept") > F.lit(2 * 30 * 8)).count() == 0 and cut.count() == 400
+
+
 def test_shards_are_even_and_growth_moves_slots_to_the_new_shard(spark):
     rows = spark.range(20_000).select("id", F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")).alias("text"), (F.col("id") % 50 + 1).alias("size"))
     path = new_folder(spark, "map")

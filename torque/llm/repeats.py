@@ -11,6 +11,9 @@ position share most of their bytes, and this common core is their key:
 2. A second scan settles what repeats within a few documents on the spot, and
    sends the text around marked keys to the key's task, which compares all
    strings there. False marks cost work, never a wrong result.
+   Keys seen very often, such as those at the edges of a licence that many
+   documents hold, would overload that task. Their strings are counted one by
+   one instead, so each goes its own way.
 3. The repeated spans of each document are merged and cut out.
 
 Strings without a sampled position are their own key, so nothing is missed.
@@ -35,6 +38,7 @@ _GRAM = 32  # bytes that decide whether a position is sampled
 _SAMPLE_BITS = 6  # one position in 64
 _SPAN_BITS = 7  # up to 128 neighbouring strings share a key
 _MAP_BITS = 27
+_HEAVY = 5000  # a key seen more often has its strings counted one by one
 _SLICE_BYTES = 1_000_000  # a string takes about 100 bytes of memory while it is looked at
 
 
@@ -81,17 +85,47 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
 
-def repeated_keys(texts: DataFrame) -> np.ndarray:
-    """A bitmap of the keys that occur more than once, by their lowest bits."""
+class KeyMaps(NamedTuple):
+    """Bitmaps of keys by their lowest bits: those to compare in one task, and the heavy ones."""
+
+    light: np.ndarray
+    heavy: np.ndarray
+
+
+def repeated_keys(texts: DataFrame, heavy: int = _HEAVY) -> KeyMaps:
+    """The keys that occur more than once; those above ``heavy`` times are in a map of their own."""
     keys = texts.select("text").mapInArrow(_count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     place = F.col("key").bitwiseAND(F.lit((1 << _MAP_BITS) - 1))
+    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
     bits = keys.where("n > 1").select(
-        F.shiftright(place, 6).cast("int").alias("word"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit")
+        F.shiftright(place, 6).cast("int").alias("word"), bit.alias("bit"),
+        F.when(F.col("n") > heavy, bit).otherwise(F.lit(0)).alias("heavy"),
     )
-    words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (_MAP_BITS - 6), np.int64)
-    bitmap[np.asarray(words["word"])] = np.asarray(words["bits"])
-    return bitmap.view(np.uint64)
+    words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits"), F.bit_or("heavy").alias("heavy")).toArrow()
+    maps = np.zeros((2, 1 << (_MAP_BITS - 6)), np.int64)
+    often = np.asarray(words["heavy"])
+    maps[:, np.asarray(words["word"])] = np.asarray(words["bits"]) & ~often, often
+    return KeyMaps(*maps.view(np.uint64))
+
+
+def _marked(groups: Groups, bitmap: np.ndarray) -> Groups:
+    low = groups.key & np.uint64((1 << _MAP_BITS) - 1)
+    word = bitmap[low >> np.uint64(6)] >> (groups.key & np.uint64(63))
+    return Groups(*(x[word & np.uint64(1) == 1] for x in groups))
+
+
+def _strings(first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The group and the start of every string; group i has ``counts[i]`` from ``first[i]`` on."""
+    group = np.repeat(np.arange(len(counts)), counts)
+    return group, first[group] + np.arange(len(group)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _runs(starts: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of neighbouring strings of one owner."""
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(starts) != 1) | (owner[1:] != owner[:-1])
+    head = np.flatnonzero(new)
+    return head, np.append(head[1:], len(starts))[: len(head)] - 1
 
 
 def _around_repeats(shared):
@@ -101,10 +135,7 @@ def _around_repeats(shared):
         for batch in batches:
             for part in text_slices(batch, "text", _SLICE_BYTES):
                 buffer = text_buffer(part["text"])
-                groups = string_groups(buffer)
-                low = groups.key & np.uint64((1 << _MAP_BITS) - 1)
-                word = shared.value[low >> np.uint64(6)] >> (groups.key & np.uint64(63))
-                key, first, last, owner = (x[word & np.uint64(1) == 1] for x in groups)
+                key, first, last, owner = _marked(string_groups(buffer), shared.value.light)
                 if not len(key):
                     continue
                 end = last + MATCH
@@ -161,15 +192,11 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
         offsets = ends - ends[0]
         counts = np.diff(offsets) - MATCH + 1
-        row = np.repeat(np.arange(len(counts)), counts)
-        starts = offsets[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        row, starts = _strings(offsets[:-1], counts)
         _, which, often = np.unique(RangeHasher(data)(starts, starts + MATCH), return_inverse=True, return_counts=True)
         again = np.flatnonzero(often[which] > 1)
         row, starts = row[again], starts[again]
-        new = np.ones(len(again), bool)
-        new[1:] = (np.diff(again) > 1) | (row[1:] != row[:-1])
-        head = np.flatnonzero(new)
-        tail = np.append(head[1:], len(again))[: len(head)] - 1
+        head, tail = _runs(starts, row)
         at = np.asarray(table["at"])[row[head]] - offsets[row[head]]
         yield pa.RecordBatch.from_arrays(
             [
@@ -180,6 +207,70 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
+def _heavy_strings(shared):
+    """Strings under heavy keys that a slice holds once, one of each that it holds more often, and the spans of the latter.
+
+    ``string`` is null for a span, which is settled.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text", _SLICE_BYTES):
+                buffer = text_buffer(part["text"])
+                _, first, last, owner = _marked(string_groups(buffer), shared.value.heavy)
+                if not len(first):
+                    continue
+                group, starts = _strings(first, last - first + 1)
+                owner = owner[group]
+                strings, sent, which, often = np.unique(
+                    RangeHasher(buffer.data)(starts, starts + MATCH),
+                    return_index=True, return_inverse=True, return_counts=True,
+                )
+                again = np.flatnonzero(often[which] > 1)
+                head, tail = (again[x] for x in _runs(starts[again], owner[again]))
+                at = np.concatenate([sent, head])
+                begin = starts[at] - buffer.offsets[owner[at]]
+                length = np.concatenate([np.full(len(sent), MATCH), starts[tail] - starts[head] + MATCH])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.append(strings.view(np.int64), np.zeros(len(head), np.int64)), mask=np.arange(len(at)) >= len(sent)),
+                        pa.array(np.append(often, np.zeros(len(head), np.int64))),
+                        part["row"].take(pa.array(owner[at])), pa.array(begin), pa.array(begin + length),
+                    ],
+                    ["string", "n", "row", "begin", "end"],
+                )
+
+    return run
+
+
+def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted single strings as spans."""
+    for batch in batches:
+        row, begin = np.asarray(batch["row"]), np.asarray(batch["begin"])
+        head, tail = _runs(begin, row)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(row[head]), pa.array(begin[head]), pa.array(begin[tail] + MATCH)], ["row", "begin", "end"]
+        )
+
+
+def _heavy_spans(texts: DataFrame, shared) -> DataFrame:
+    """Repeated spans under heavy keys. A string is sent once per slice, however many documents hold it."""
+    spans = "row long, begin long, end long"
+    found = stored(texts.select("text", "row").mapInArrow(_heavy_strings(shared), f"string long, n long, {spans}"), "heavy-strings")
+    strings = found.where("string is not null")
+    repeated = strings.groupBy("string").agg(F.sum("n").alias("all")).where("all > 1").select("string")
+    single = strings.where("n = 1").join(repeated, "string").select("row", "begin").distinct()
+    joined = single.repartition("row").sortWithinPartitions("row", "begin").mapInArrow(_join_neighbours, spans)
+    return found.where("string is null").select("row", "begin", "end").unionByName(joined)
+
+
+def around_light_keys(texts: DataFrame, shared) -> DataFrame:
+    """What the tasks of the light keys compare: ``key, row, at, size, around``."""
+    return texts.select("text", "row").mapInArrow(
+        _around_repeats(shared), "key long, row long, at long, size long, around binary"
+    )
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, spans = [], []
@@ -203,22 +294,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def cut_repeats(documents: DataFrame) -> DataFrame:
+def cut_repeats(documents: DataFrame, heavy: int = _HEAVY) -> DataFrame:
     """``doc_id, n_bytes, kept, removed`` for every row of ``documents`` (``doc_id, text``).
 
     ``kept`` holds the remaining bytes, which may end inside a character;
     ``removed`` lists the maximal removed spans. Null texts count as empty, and
     texts under ``MATCH`` bytes stay whole. Repeated rows are repeats of each
-    other. Other columns are ignored.
+    other. Other columns are ignored. No task compares more than ``heavy``
+    surroundings of one key.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    shared = documents.sparkSession.sparkContext.broadcast(repeated_keys(texts))
-    around = texts.select("text", "row").mapInArrow(
-        _around_repeats(shared), "key long, row long, at long, size long, around binary"
-    )
-    spans = around.repartition("key").sortWithinPartitions("key").mapInArrow(
+    maps = repeated_keys(texts, heavy)
+    shared = documents.sparkSession.sparkContext.broadcast(maps)
+    spans = around_light_keys(texts, shared).repartition("key").sortWithinPartitions("key").mapInArrow(
         _repeated_spans, "row long, begin long, end long"
     )
+    if maps.heavy.any():
+        spans = spans.unionByName(_heavy_spans(texts, shared))
     spans = stored(spans, "repeated-spans").groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, kept binary, removed array<struct<begin:long,end:long>>"
