@@ -1,6 +1,7 @@
 """Secret scan with a random forest that removes false positives.
 
-Every long token with a digit or a run of capitals is a candidate. Many are
+Every long value in a token with a digit or a run of capitals is a candidate,
+and so is every long value assigned to a credential word. Many are
 harmless: card and phone numbers, addresses, identifiers. A random forest decides by the candidate's
 length, its changes between character classes, how much of it dictionary words
 cover, where it was found and which words stand beside it. It is trained on
@@ -29,6 +30,15 @@ CREDENTIAL_WORDS = "pass|pwd|secret|token|key|auth|credential"
 CONFIRMED = [r"^AKIA[0-9A-Z]{16}$"]
 #: Formats that are never secrets: numbers with separators, e-mail and web addresses.
 HARMLESS = [r"^[0-9.:+()/-]+$", r"@", r"://"]
+#: Between the values of a token: the ``@`` after a URL's password, assignments, list items. Padding ``=`` is none.
+SEPARATORS = (
+    r"""@(?<=://[^/?#@]{1,256}@)|["']?[=:]+>?["'({\[]*(?=[^\s=:"',;&)}\]])|["'],["']?|[,;&?](?=["']?[\w.-]+["']?[=:])"""
+)
+#: A value assigned to a credential word, which may hold separators itself.
+ASSIGNED_VALUE = rf"""(?i)(?:{CREDENTIAL_WORDS})[\w-]*["']?[=:]+["']?([^"',;&]+)"""
+#: What stands before such a value, and a URL with a password.
+ASSIGNMENT = rf"(?i)({CREDENTIAL_WORDS})[\w-]*[^\w\s]{{0,3}}\s*[=:][^A-Za-z0-9+]*$"
+URL_PASSWORD = "://[^/?#@]*:[^/?#@]+@"
 FEATURES = [
     "length", "changes", "letters", "distinct_share", "coverage",
     "place", "after_sign", "credential_beside", "word_before",
@@ -36,25 +46,29 @@ FEATURES = [
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """``doc_id, source, position, token, candidate, before, after``: one row per candidate.
+    """``doc_id, source, position, part, token, candidate, before, after``: one row per candidate.
 
-    ``position`` is the token's number in the text. ``candidate`` is the token
-    without an assigned name and without signs around it.
+    ``position`` is the token's number in the text, ``part`` the candidate's in
+    the token. ``candidate`` is a value without its name and without signs around it.
     """
     split = documents.select("doc_id", "source", F.split("text", r"[\x20\x09-\x0D]+").alias("tokens"))
-    unlike_words = F.filter(
-        F.transform("tokens", lambda t, i: F.when((F.length(t) >= MIN_LENGTH) & t.rlike("[0-9]|[A-Z]{6}"), i)),
+    token = F.col("tokens")
+    named = lambda i: F.concat_ws(" ", F.get(token, i - 2), F.get(token, i - 1)).rlike(ASSIGNMENT)
+    wanted = lambda t, i: t.rlike("[0-9]|[A-Z]{6}") | t.rlike(ASSIGNED_VALUE) | t.rlike(URL_PASSWORD) | named(i)
+    places = F.filter(
+        F.transform("tokens", lambda t, i: F.when(F.length(t) >= MIN_LENGTH, F.when(wanted(t, i), i))),
         lambda i: i.isNotNull(),
     )
-    token = F.col("tokens")
     at = F.col("position")
     beside = lambda k: F.coalesce(F.get(token, at + k), F.lit(""))
-    found = split.withColumn("position", F.explode(unlike_words)).select(
+    found = split.withColumn("position", F.explode(places)).select(
         "doc_id", "source", "position", beside(0).alias("token"),
         F.concat_ws(" ", beside(-2), beside(-1)).alias("before"), beside(1).alias("after"),
     )
-    core = F.regexp_extract("token", r"^(?:.*[=:])?[^A-Za-z0-9+]*(.*?)[^A-Za-z0-9+/=]*$", 1)
-    return found.withColumn("candidate", core).where(F.length("candidate") >= MIN_LENGTH)
+    values = F.concat(F.split("token", SEPARATORS), F.regexp_extract_all("token", F.lit(ASSIGNED_VALUE), F.lit(1)))
+    core = lambda v: F.regexp_extract(v, r"(?s)^[^A-Za-z0-9+]*(.*?)[^A-Za-z0-9+/=]*$", 1)
+    long_ones = F.filter(F.array_distinct(F.transform(values, core)), lambda v: F.length(v) >= MIN_LENGTH)
+    return found.select("*", F.posexplode(long_ones).alias("part", "candidate"))
 
 
 def common_words(documents: DataFrame, limit: int = DICTIONARY_WORDS) -> DataFrame:
@@ -82,7 +96,7 @@ def with_features(candidates: DataFrame, words: DataFrame) -> DataFrame:
         (F.coalesce("covered", F.lit(0)) / F.length(candidate)).alias("coverage"),
         F.pmod(F.xxhash64("source"), F.lit(32)).cast("double").alias("place"),
         (F.expr("token <> candidate") | F.col("before").rlike("[=:]$")).cast("double").alias("after_sign"),
-        F.regexp_replace(context, F.lower(candidate), F.lit("")).rlike(CREDENTIAL_WORDS).cast("double").alias("credential_beside"),
+        F.replace(context, F.lower(candidate), F.lit("")).rlike(CREDENTIAL_WORDS).cast("double").alias("credential_beside"),
         F.pmod(F.xxhash64(F.lower("before")), F.lit(64)).cast("double").alias("word_before"),
     )
 
@@ -90,10 +104,15 @@ def with_features(candidates: DataFrame, words: DataFrame) -> DataFrame:
 def label_by_format(candidates: DataFrame) -> DataFrame:
     """``candidates`` plus ``label``: 1 confirmed, 0 harmless, null unknown."""
     any_of = lambda column, patterns: F.col(column).rlike("|".join(patterns))
-    assigned = F.concat_ws(" ", "before", "token").rlike(rf"(?i)({CREDENTIAL_WORDS})\w*\s*[=:]\s*\S+$")
-    confirmed = any_of("candidate", CONFIRMED) | assigned
+    lead = F.expr("substring_index(token, candidate, 1)")
+    unlike_word = F.col("candidate").rlike("[^A-Za-z]|[A-Z]{6}")
+    in_url = F.col("token").rlike(URL_PASSWORD) & lead.rlike("://[^/?#@]*:[^A-Za-z0-9+]*$")
+    in_token = lead.rlike(ASSIGNMENT) & unlike_word & ~any_of("candidate", HARMLESS)
+    assigned = F.concat_ws(" ", "before", lead).rlike(ASSIGNMENT) & unlike_word
     return candidates.withColumn(
-        "label", F.when(any_of("token", HARMLESS), 0.0).when(confirmed, 1.0).cast("double")
+        "label",
+        F.when(any_of("candidate", CONFIRMED) | in_url | in_token, 1.0)
+        .when(any_of("token", HARMLESS), 0.0).when(assigned, 1.0).cast("double"),
     )
 
 
@@ -108,7 +127,7 @@ def classify(candidates: DataFrame, labelled: DataFrame, max_labelled: int = MAX
     sizes = dict(labelled.where("label is not null").groupBy("label").count().collect())
     if len(sizes) < 2:
         return candidates.withColumn("probability", F.lit(1.0)).withColumn("is_secret", F.lit(True))
-    draw = F.pmod(F.xxhash64("doc_id", "position"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    draw = F.pmod(F.xxhash64("doc_id", "position", "part"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.when(F.col("label") == 1, max_labelled / sizes[1.0]).otherwise(max_labelled / sizes[0.0])
     gather = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(numTrees=30, maxDepth=8, seed=1, labelCol="label")
@@ -129,7 +148,7 @@ def scan_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     words = stored(common_words(documents), "dictionary")
     candidates = stored(label_by_format(with_features(find_candidates(documents), words)), "candidates")
     found = classify(candidates, candidates)
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("position", "part"))
     return found.select(
         "doc_id", number.alias("finding"), "position", F.length("candidate").alias("length"),
         F.sha2("candidate", 256).alias("candidate_sha256"), "label", "probability", "is_secret",
