@@ -13,6 +13,11 @@ each hash is computed once per shingle.
 An item and a document that agree in the minimum of any hash in any window are
 compared exactly, over the shingles of the whole document.
 
+Items of up to 8 shingles fill too little of their window for that. A document
+that contains enough of such an item has at least one of any few of its
+shingles, so its rarest ones are looked up directly. Items of under five words
+are looked up as runs of words. Both ways miss nothing.
+
 Documents are scanned in place, without a shuffle. The benchmark is the query
 set: it is searched in blocks of bounded size, one scan of the documents each.
 """
@@ -34,6 +39,7 @@ CONTAINMENT = 0.8
 RECALL = 0.999
 BLOCK_ITEMS = 50_000
 _SMALLEST = 16
+_LOOKED_UP = _SMALLEST // 2  # items of more shingles fill over half of the smallest class
 
 
 def hashes_needed(containment: float = CONTAINMENT, recall: float = RECALL) -> int:
@@ -46,6 +52,15 @@ def hashes_needed(containment: float = CONTAINMENT, recall: float = RECALL) -> i
     return math.ceil(math.log(1 - recall) / math.log(1 - lowest))
 
 
+def _hits(values: np.ndarray, items: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``wanted`` and the items that have the value there; ``values`` is sorted."""
+    left = np.searchsorted(values, wanted, "left")
+    hit = np.flatnonzero(values[np.minimum(left, len(values) - 1)] == wanted)
+    many = np.searchsorted(values, wanted[hit], "right") - left[hit]
+    at = np.repeat(left[hit] - np.cumsum(many) + many, many) + np.arange(many.sum())
+    return np.repeat(hit, many), items[at]
+
+
 def _multipliers(count: int) -> np.ndarray:
     return np.random.default_rng(5).integers(1, 1 << 63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -62,26 +77,50 @@ class ItemIndex:
         self.ids = np.array([ids[i] for i in kept], np.int64)
         self.sets = [sets[i] for i in kept]
         sizes = np.array([len(s) for s in self.sets], np.int64)
+        words = np.array([len((texts[i] or "").encode().split(None, WIDTH)) for i in kept], np.int64)
+        #: For each number of words under five: the items' hashes, sorted, and whose they are.
+        self.runs = {int(w): self._lookup(np.flatnonzero(words == w)) for w in np.unique(words[words < WIDTH])}
+        #: The same for the rarest shingles of small items.
+        self.rarest = self._lookup(np.flatnonzero((words >= WIDTH) & (sizes <= _LOOKED_UP)))
         classes = np.maximum(np.ceil(np.log2(np.maximum(sizes, 1) / _SMALLEST)), 0).astype(int)
         #: For each size class and hash: the items' minima, sorted, and whose they are.
         self.minima: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for k in np.unique(classes):
-            of_class = np.flatnonzero(classes == k)
+            of_class = np.flatnonzero((classes == k) & (sizes > _LOOKED_UP))
+            if not len(of_class):
+                continue
             table = np.array([[(self.sets[i] * m).min() for m in self.multipliers] for i in of_class])
             orders = np.argsort(table, axis=0)
             self.minima[int(k)] = [(table[o, h], of_class[o]) for h, o in enumerate(orders.T)]
 
+    def _lookup(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """So many of each item's shingles, rare ones first, that no document with enough of it lacks them all."""
+        if not len(items):
+            return np.zeros(0, np.uint64), items
+        values, often = np.unique(np.concatenate([self.sets[i] for i in items]), return_counts=True)
+        chosen = []
+        for i in items:
+            shingles = self.sets[i]
+            spare = len(shingles) - max(math.ceil(self.containment * len(shingles) - 1e-9), 1)
+            chosen.append(shingles[np.argsort(often[np.searchsorted(values, shingles)], kind="stable")[: spare + 1]])
+        found, owner = np.concatenate(chosen), np.repeat(items, [len(c) for c in chosen])
+        order = np.argsort(found)
+        return found[order], owner[order]
+
     def candidates(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Pairs (document, item) of a batch that agree in a minimum: rows of two numbers."""
+        """Pairs (document, item) of a batch that agree in a minimum or a rare shingle: rows of two numbers."""
         counts = np.diff(first)
         blocks = -(-counts // _SMALLEST)
         filled = np.flatnonzero(blocks)
+        found = [np.zeros((0, 2), np.int64)]
+        if len(filled) and len(self.rarest[0]):
+            at, items = _hits(*self.rarest, hashes)
+            found.append(np.stack([np.searchsorted(first, at, "right") - 1, items], axis=1))
         if not len(filled) or not self.minima:
-            return np.zeros((0, 2), np.int64)
+            return np.unique(np.concatenate(found), axis=0)
         begins = np.repeat(first[:-1], blocks) + _SMALLEST * (
             np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
         )
-        found = []
         for h, multiplier in enumerate(self.multipliers):
             lows, owner = np.minimum.reduceat(hashes * multiplier, begins), np.repeat(np.arange(len(counts)), blocks)
             for k in range(max(self.minima) + 1):
@@ -93,12 +132,8 @@ class ItemIndex:
                 if k in self.minima:
                     same = np.append(owner[1:] == owner[:-1], False)
                     windows = np.where(same, np.minimum(lows, np.append(lows[1:], 0)), lows)
-                    values, items = self.minima[k][h]
-                    left = np.searchsorted(values, windows, "left")
-                    hit = np.flatnonzero(values[np.minimum(left, len(values) - 1)] == windows)
-                    many = np.searchsorted(values, windows[hit], "right") - left[hit]
-                    at = np.repeat(left[hit] - np.cumsum(many) + many, many) + np.arange(many.sum())
-                    found.append(np.stack([np.repeat(owner[hit], many), items[at]], axis=1))
+                    at, items = _hits(*self.minima[k][h], windows)
+                    found.append(np.stack([owner[at], items], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, float]]:
@@ -113,6 +148,11 @@ class ItemIndex:
             share = float(np.mean(present[at] == wanted))
             if share >= self.containment:
                 results.append((text, int(self.ids[item]), share))
+        for width, lookup in self.runs.items():
+            hashes, first = word_shingles(texts, width)
+            at, items = _hits(*lookup, hashes)
+            pairs = np.unique(np.stack([np.searchsorted(first, at, "right") - 1, items], axis=1), axis=0)
+            results += [(text, int(self.ids[item]), 1.0) for text, item in pairs.tolist()]
         return results
 
 
@@ -126,8 +166,8 @@ def find_contained(
     """``doc_id, item_id, containment`` for every benchmark item found in a document.
 
     ``documents`` has ``doc_id, text``; ``items`` has ``item_id, text``. Null and
-    blank texts contain nothing and are contained in nothing. A text of under
-    five words is one shingle, which only an equal text shares. Repeated ids are
+    blank texts contain nothing and are contained in nothing. An item of under
+    five words is contained where its words stand in a row. Repeated ids are
     searched row by row. Other columns are ignored. ``block_items`` bounds the
     items held in memory at once.
     """
