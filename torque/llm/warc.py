@@ -115,13 +115,15 @@ def write_archives(pages: DataFrame, folder: str, date: str, archive_bytes: int
 
     Of pages with equal payloads the smallest id is a response, the others
     revisit it. A null ``html`` is an empty payload; a page without an id is
-    always a response. Other columns are ignored.
+    always a response. An id may stand for several payloads. Other columns are ignored.
     """
-    payloads = pages.select("page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"))
-    digests = payloads.select("page_id", F.sha1("payload").alias("digest")).where("page_id is not null")
+    payloads = pages.select(
+        "page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload")
+    ).withColumn("digest", F.sha1("payload"))
+    digests = payloads.select("page_id", "digest").where("page_id is not null")
     repeated = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(repeated, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
-    rows = payloads.join(revisits.dropDuplicates(["page_id"]), "page_id", "left")
+    revisits = digests.join(repeated, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to")
+    rows = payloads.join(revisits.dropDuplicates(["page_id", "digest"]), ["page_id", "digest"], "left").drop("digest")
     return stored(rows.mapInArrow(_write(folder, date, archive_bytes), _INDEX), "warc-index")
 
 
