@@ -13,7 +13,7 @@ toxic nor similar to anything, so the first three stages keep them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torque.llm.decontamination import find_contained
@@ -27,6 +27,11 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 SHARDS = 8
 
 
+def numbered(docs: DataFrame, *more: Column) -> DataFrame:
+    """``docs`` with a ``row`` number of its own for each row, as ids may be null or repeated."""
+    return stored(docs.select(*COLUMNS, *more, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxicity of 0.5 or more; the model learns from ``labels``."""
     docs = docs.select(COLUMNS)
@@ -48,10 +53,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its target share of the words."""
-    sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "document-words")
+    docs = numbered(docs, word_count("text").alias("size"))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    copies = mix_sizes(sizes, labels).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.select(COLUMNS).join(copies.dropDuplicates(["doc_id"]), "doc_id")
+    copies = mix_sizes(docs.select("row", "doc_id", "source", "size"), labels).where("copies > 0")
+    repeated = docs.join(copies.select("row", "copies"), "row")
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
 
 
