@@ -40,9 +40,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    copies = similar_documents(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.select(COLUMNS).join(copies, "doc_id", "left_anti").select(COLUMNS)
+    """Keep the row with the smallest id of each near-duplicate class.
+
+    Rows are compared, not ids, so repeated rows are copies too. Blank texts are
+    similar to nothing; of these only repeated rows with an id go.
+    """
+    docs = numbered(docs, (word_count("text") == 0).alias("blank"))
+    classes = similar_documents(docs.select(F.col("row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), "class_id"
+    )
+    repeats = F.when(F.col("blank") & F.col("doc_id").isNotNull(), F.struct("doc_id", "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    rows = docs.select("row", repeats.alias("repeats"), order.alias("order")).join(classes, "row")
+    group = F.when(F.col("repeats").isNull(), F.col("class_id")).alias("class")
+    kept = rows.groupBy("repeats", group).agg(F.min("order").alias("first")).select("first.row")
+    return docs.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

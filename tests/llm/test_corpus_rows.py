@@ -24,9 +24,9 @@ def folder(spark):
     return path
 
 
-def run(spark, folder, rows):
+def run(spark, folder, rows, stages=corpus_pipeline.STAGES):
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
-    for _, stage in corpus_pipeline.STAGES:
+    for _, stage in stages:
         docs = stage(spark, docs, folder)
     return sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
 
@@ -34,3 +34,10 @@ def run(spark, folder, rows):
 def test_documents_without_an_id_reach_the_corpus(spark, folder):
     rows = [(i, text(i)) for i in range(10)] + [(None, text(50)), (None, text(51))]
     assert run(spark, folder, rows) == sorted(rows, key=str)
+
+
+def test_one_of_each_repeated_row_stays(spark, folder):
+    rows = [(i, text(i)) for i in range(10)] + [(11, None), (12, "")]
+    again = [*rows[:5], *rows[-2:], rows[0], (None, text(3)), (7, text(7) + " more")]
+    stage = ("near duplicates", corpus_pipeline.drop_near_duplicates)
+    assert run(spark, folder, rows + again, [stage]) == sorted(rows, key=str)
