@@ -21,7 +21,8 @@ def texts() -> list[str | None]:
     letters = list(" ▁abcde.,_(){}\n\t\x00é漢字\U0001f600́</s>0x41thein")
     mixed = ["".join(rng.choices(letters, k=rng.randint(1, 80))) for _ in range(120)]
     plain = [" ".join(rng.choices(["the", "alignment", "of", "tokens", "isn't", "naïve"], k=30)) for _ in range(60)]
-    odd = [None, "", " ", "  a", "<|endoftext|> <s>", "=" * 3000, "漢" * 2000, plain[0], plain[0], "the " * 5000]
+    odd = [None, "", " ", "  a", "<|endoftext|> <s>", "=" * 3000, "漢" * 2000, plain[0], plain[0], "the " * 5000,
+           "a" + "\n" * 2500 + "b", " " * 1999 + "a"]
     return [*mixed, *plain, *odd]
 
 
@@ -38,8 +39,8 @@ def codec() -> pieces.PieceCodec:
 
 def test_codec_equals_the_library(codec, texts):
     plain = [t or "" for t in texts]
-    ids = codec.encode(plain)
-    assert ids == codec.library.encode(plain)
+    ids, agrees = codec.encode(plain)
+    assert ids == codec.library.encode(plain) and all(agrees)
     assert [codec.decode(i) for i in ids] == codec.library.decode(ids)
 
 
@@ -72,7 +73,7 @@ def plain_alignment(texts: list[str | None]) -> list[tuple]:
              alignment.piece_side(alignment.tokenizer_file(pieces.MODEL))]
     found = []
     for text in texts:
-        encoded = [side.encode([text or ""])[0] for side in sides]
+        encoded = [side.encode(text or "") for side in sides]
         if not text or any(b"".join(s.tokens[i] for i in ids) != (" " + text).encode() for s, ids in zip(sides, encoded)):
             found.append(([], [], [], Counter()))
             continue

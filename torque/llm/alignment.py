@@ -17,11 +17,14 @@ from __future__ import annotations
 
 import hashlib
 import heapq
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +38,12 @@ from torque.llm.workspace import stored
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PARTITIONS = 128
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 FAN_IN = 256
 _BLOCK = 8192
+LONG_SPACE = re.compile(r"\s{2000}")
+# How byte-level vocabularies cut a text into words before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SIDE_BITS = 20  # ids of either side are below 2**20
 WIDE_GROUP = 1 << 20
 
@@ -50,28 +56,41 @@ def byte_level_alphabet() -> dict[str, int]:
 
 
 class Side:
-    """One tokenizer: ids of texts, and the bytes of every id."""
+    """One tokenizer: ids of a text, and the bytes of every id."""
 
-    def __init__(self, encode, tokens: list[bytes]):
+    def __init__(self, encode: Callable[[str], list[int]], tokens: list[bytes]):
         self.encode = encode
         self.tokens = tokens
         self.lengths = np.array([len(t) for t in tokens], np.int64)
 
 
 def byte_side(vocabulary: bytes) -> Side:
-    """A byte-level tokenizer, given a space before each text."""
+    """A byte-level tokenizer whose ids are in the order of their merges, given a space before each text.
+
+    ``tiktoken`` encodes with the same vocabulary several times faster, but can't split
+    very long white space, which is left to the vocabulary's own library.
+    """
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.encode_special_tokens = True
     alphabet = byte_level_alphabet()
-    pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    tokens = [bytes(alphabet[c] for c in p) if set(p) <= alphabet.keys() else p.encode() for p in pieces]
-    return Side(lambda texts: [tokenizer.encode(" " + t, add_special_tokens=False).ids for t in texts], tokens)
+    special = tokenizer.get_added_tokens_decoder().keys()
+    pieces = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+    tokens = [p.encode() if i in special else bytes(map(alphabet.__getitem__, p)) for i, p in enumerate(pieces)]
+    ranks = {t: i for i, t in enumerate(tokens) if i not in special}
+    fast = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return tokenizer.encode(" " + text, add_special_tokens=False).ids
+        return fast.encode_ordinary(" " + text)
+
+    return Side(encode, tokens)
 
 
 def piece_side(model: bytes) -> Side:
     """A piece tokenizer, which adds the space itself."""
     library = SentencePieceProcessor(model_proto=model)
-    return Side(lambda texts: library.encode(texts, num_threads=1), token_bytes(library))
+    return Side(library.encode, token_bytes(library))
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -109,42 +128,50 @@ def _products(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.nda
             )
 
 
+@cache
+def _written_ids() -> dict[int, str]:
+    """Ids with the mark after them, as far as this process has met them."""
+    return {}
+
+
 class Aligned:
     """The token groups and links of a slice of texts."""
 
     def __init__(self, texts: list[str | None], left: Side, right: Side, widest: int = WIDE_GROUP):
-        encoded = [side.encode([t or "" for t in texts]) for side in (left, right)]
-        keep = []
-        for i, text in enumerate(texts):
-            whole = (" " + text).encode() if text else None
-            joined = [b"".join(map(side.tokens.__getitem__, ids[i])) for side, ids in zip((left, right), encoded)]
-            keep.append(joined == [whole, whole])
-        ids_a, ids_b = [[ids if k else [] for ids, k in zip(side, keep)] for side in encoded]
-        self.n_a, self.n_b = [np.array([len(x) for x in side], np.int64) for side in (ids_a, ids_b)]
-        a, b = [np.array([i for ids in side for i in ids], np.int64) for side in (ids_a, ids_b)]
+        encoded: tuple[list, list] = [], []
+        for text in texts:
+            ids = [side.encode(text) if text else [] for side in (left, right)]
+            whole = (" " + text).encode() if text else b""
+            same = all(b"".join(map(side.tokens.__getitem__, i)) == whole for side, i in zip((left, right), ids))
+            for kept, i in zip(encoded, ids):
+                kept.append(np.array(i if same else [], np.int32))
+        self.n_a, self.n_b = [np.array([len(x) for x in side], np.int64) for side in encoded]
+        a, b = [np.concatenate([*side, np.zeros(0, np.int32)]).astype(np.int64) for side in encoded]
         ends_a, ends_b = np.cumsum(left.lengths[a]), np.cumsum(right.lengths[b])
         common = np.intersect1d(ends_a, ends_b, assume_unique=True)
         group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
         owner = np.zeros(len(common), np.int64)
         owner[group_a] = np.repeat(np.arange(len(texts)), self.n_a)
         self.n_groups = np.bincount(owner, minlength=len(texts))
-        self.texts = self._write_groups(a, b, group_a, group_b)
+        self.digests = self._digest_groups(a, b, group_a, group_b)
         per_group = np.bincount(group_a, minlength=len(common)) * np.bincount(group_b, minlength=len(common))
         self.n_links = np.zeros(len(texts), np.int64)
         np.add.at(self.n_links, owner, per_group)
         self.owner, self.links = owner, _products(a, b, group_a, group_b, len(common), widest)
 
-    def _write_groups(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> list[str]:
-        """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
-        group = np.concatenate([group_a, group_b])
-        side = np.repeat([0, 1], [len(a), len(b)])
-        order = np.lexsort((side, group))
-        group, side, ids = group[order], side[order], np.concatenate([a, b])[order]
-        last = np.append((group[1:] != group[:-1]) | (side[1:] != side[:-1]), True)[: len(ids)]
-        marks = np.array([",", "|", ";"])[np.where(last, side + 1, 0)].tolist()
-        written = [f"{i}{mark}" for i, mark in zip(ids.tolist(), marks)]
+    def _digest_groups(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> list[str]:
+        """Digests of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+        turn = np.concatenate([2 * group_a, 2 * group_b + 1])
+        order = np.argsort(turn, kind="stable")
+        turn, ids = turn[order], np.concatenate([a, b])[order]
+        last = np.append(turn[1:] != turn[:-1], True)[: len(turn)]
+        numbers = _written_ids()
+        codes = ids + (np.where(last, 1 + turn % 2, 0) << _SIDE_BITS)
+        for code in set(np.unique(codes).tolist()) - numbers.keys():
+            numbers[code] = f"{code % (1 << _SIDE_BITS)}{',|;'[code >> _SIDE_BITS]}"
         ends = np.cumsum(self.n_a + self.n_b).tolist()
-        return ["".join(written[start:end])[:-1] for start, end in zip([0, *ends], ends)]
+        written = ("".join(map(numbers.__getitem__, codes[i:j].tolist()))[:-1] for i, j in zip([0, *ends], ends))
+        return [hashlib.sha256(groups.encode()).hexdigest() if groups else "" for groups in written]
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``document, pair, times`` for the different pairs of each document, sorted by both."""
@@ -177,7 +204,6 @@ def _slice_rows(slice_id: int, ids: pa.Array, aligned: Aligned) -> pa.RecordBatc
     runs = [(p, pack(different[parts == p], held_by[parts == p])) for p in np.unique(parts)]
     edges = np.searchsorted(document, np.arange(len(ids) + 1))
     frames = [pack(place[a:b], times[a:b]) for a, b in zip(edges, edges[1:])]
-    digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in aligned.texts]
     ahead, rest = len(runs), pa.nulls(len(runs), pa.int64())
     numbers = [pa.concat_arrays([rest, pa.array(c, pa.int64())]) for c in (
         ids, aligned.n_a, aligned.n_b, aligned.n_groups, aligned.n_links
@@ -187,15 +213,21 @@ def _slice_rows(slice_id: int, ids: pa.Array, aligned: Aligned) -> pa.RecordBatc
             pa.array(np.full(ahead + len(ids), slice_id)),
             pa.array([int(p) for p, _ in runs] + [None] * len(ids), pa.int32()),
             pa.array([frame for _, frame in runs] + frames, pa.binary()),
-            *numbers, pa.array([None] * ahead + digests, pa.string()),
+            *numbers, pa.array([None] * ahead + aligned.digests, pa.string()),
         ],
         ["slice", "part", "frame", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"],
     )
 
 
+@cache
+def _sides(vocabulary: bytes, model: bytes) -> tuple[Side, Side]:
+    """Both tokenizers, built once in a worker process."""
+    return byte_side(vocabulary), piece_side(model)
+
+
 def _align(vocabulary: bytes, model: bytes, slice_bytes: int, widest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, right = byte_side(vocabulary), piece_side(model)
+        left, right = _sides(vocabulary, model)
         slice_id = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in text_slices(batch, "text", slice_bytes):

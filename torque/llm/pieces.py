@@ -7,9 +7,9 @@ the vocabulary become byte pieces.
 
 No merge crosses from a character to a neighbour that it never stands beside in
 any piece, so texts are cut there, and each different segment is merged once
-while it stays in the cache. Every Arrow batch is also encoded and decoded by the
-``sentencepiece`` library. Where the two differ, the library's answer counts and
-the row says so.
+while it stays in the cache. The segments that are new in an Arrow batch are also
+encoded by the ``sentencepiece`` library. Where the two differ, the library's ids
+count, and a text with such a segment says so.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -31,6 +32,9 @@ from torque.llm.wordhash import text_slices
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
+_EDGE = "\n"  # stands alone in every vocabulary, so what follows it is encoded as inside a text
+_SHORT = 40
+_NEVER = float("inf")
 _CACHE_BYTES = 100_000_000
 _ENTRY_BYTES = 300
 
@@ -88,12 +92,34 @@ class PieceCodec:
         self.byte_ids = {b: i for i, b in enumerate(self.bytes_of) if self.library.is_byte(i)}
         self.pattern = segment_pattern(list(pieces))
         self.end = self.library.eos_id()
-        self.cache: dict[str, list[int]] = {}
+        self.edge = len(self.library.encode(_EDGE))
+        self.cache: dict[str, tuple[int, ...]] = {}
+        self.differing: set[str] = set()
         self.cached = 0
 
     def merge(self, segment: str) -> list[int]:
         """The ids of one segment, by the agenda of adjacent pairs."""
-        symbols: list[str] = list(segment)
+        found = []
+        for symbol in (self._merge_short if len(segment) <= _SHORT else self._merge_long)(list(segment)):
+            known = self.ids.get(symbol)
+            found += [self._byte(b) for b in symbol.encode()] if known is None else [known]
+        return found
+
+    def _merge_short(self, symbols: list[str]) -> list[str]:
+        """A few pairs are searched faster than kept in a heap."""
+        order = self.order.get
+        agenda = [order(a + b, _NEVER) for a, b in pairwise(symbols)]
+        while agenda and (top := min(agenda)) != _NEVER:
+            at = agenda.index(top)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            del agenda[at]
+            if at:
+                agenda[at - 1] = order(symbols[at - 1] + symbols[at], _NEVER)
+            if at < len(agenda):
+                agenda[at] = order(symbols[at] + symbols[at + 1], _NEVER)
+        return symbols
+
+    def _merge_long(self, symbols: list[str]) -> list[str]:
         last = len(symbols)
         before, after = list(range(-1, last - 1)), list(range(1, last + 1))
         order, push, pop = self.order, heapq.heappush, heapq.heappop
@@ -112,27 +138,26 @@ class PieceCodec:
                     push(agenda, (order[wider], left, wider))
             if (left := before[left]) >= 0 and (wider := symbols[left] + pair) in order:
                 push(agenda, (order[wider], left, wider))
-        found = []
-        for symbol in symbols:
-            if symbol:
-                known = self.ids.get(symbol)
-                found += [self._byte(b) for b in symbol.encode()] if known is None else [known]
-        return found
+        return [symbol for symbol in symbols if symbol]
 
     def _byte(self, value: int) -> int:
         return self.byte_ids.get(bytes([value]), self.library.unk_id())
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text, without an end id."""
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """The ids of each text, without an end id, and whether the library merges all its segments alike."""
         segments = [self.pattern.findall(text) for text in self.library.normalize(texts)]
+        if self.cached > _CACHE_BYTES:
+            self.cache, self.differing, self.cached = {}, set(), 0
         cache = self.cache
-        for segment in set(chain.from_iterable(segments)) - cache.keys():
-            cache[segment] = self.merge(segment)
+        new = list(set(chain.from_iterable(segments)) - cache.keys())
+        expected = self.library.encode([_EDGE + segment for segment in new], num_threads=1)
+        for segment, ids in zip(new, expected):
+            if self.merge(segment) != ids[self.edge :]:
+                self.differing.add(segment)
+            cache[segment] = tuple(ids[self.edge :])
             self.cached += _ENTRY_BYTES + 12 * len(segment)
         found = [list(chain.from_iterable(map(cache.__getitem__, s))) for s in segments]
-        if self.cached > _CACHE_BYTES:
-            self.cache, self.cached = {}, 0
-        return found
+        return found, [not self.differing or self.differing.isdisjoint(s) for s in segments]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; each byte that belongs to no character becomes U+FFFD."""
@@ -148,23 +173,27 @@ def _sha256(text: str) -> str:
 _ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, agrees boolean"
 
 
+@cache
+def _codec(model: bytes) -> PieceCodec:
+    """One codec for all tasks of a worker process, so that its cache stays warm."""
+    return PieceCodec(model)
+
+
 def _encode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = _codec(model)
         names = [str(i) for i in range(len(codec.bytes_of))]
         for batch in batches:
             for part in text_slices(batch, "text"):
-                texts = [t or "" for t in part["text"].to_pylist()]
-                ours = [[*ids, codec.end] for ids in codec.encode(texts)]
-                theirs = codec.library.encode(texts, add_eos=True, num_threads=1)
-                decoded = [codec.decode(ids) for ids in theirs]
-                expected = codec.library.decode(theirs, num_threads=1)
+                encoded, agrees = codec.encode([t or "" for t in part["text"].to_pylist()])
+                for ids in encoded:
+                    ids.append(codec.end)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part["doc_id"], pa.array(map(len, theirs), pa.int64()),
-                        pa.array([_sha256(" ".join(map(names.__getitem__, ids))) for ids in theirs]),
-                        pa.array(map(_sha256, expected)),
-                        pa.array([a == b and c == d for a, b, c, d in zip(ours, theirs, decoded, expected)]),
+                        part["doc_id"], pa.array(map(len, encoded), pa.int64()),
+                        pa.array([_sha256(" ".join(map(names.__getitem__, ids))) for ids in encoded], pa.string()),
+                        pa.array(map(_sha256, codec.library.decode(encoded, num_threads=1)), pa.string()),
+                        pa.array(agrees),
                     ],
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "agrees"],
                 )
