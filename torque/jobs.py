@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import secrets
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from torque.plans import (
     quality,
     reports,
     timeseries,
+    totals,
 )
 from torque.plans import customers as customer_plans
 from torque.plans import batches, models, publishing
@@ -41,6 +43,7 @@ from torque.sources.lake import (
     write_table,
 )
 from torque.sources.schemas import BATCH_TABLE, RAW_TABLES
+from torque.sources.snapshots import publish_snapshot, snapshots
 from torque.streaming import feeds
 from torque.streaming.versions import latest_versions, valid_versions
 
@@ -543,6 +546,27 @@ def refresh_dashboard(spark: SparkSession, source_dir: str, **filters) -> DataFr
     )
 
 
+def publish_lake_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish a new lake's tables as version 1 and the merged orders as version 2; rows per table of both."""
+    lake = f"{_lake(spark, source_dir)}/snapshots/{uuid.uuid4().hex}"
+    cleaned = {t: clean(raw(spark, source_dir, t)) for t, clean in cleaning.CLEANERS.items()}
+    first = publish_snapshot(spark, lake, cleaned)
+    merged = batches.merge_versions(first.table("ordens"), _versions(spark, source_dir))
+    publish_snapshot(spark, lake, {"ordens": merged.select(*cleaning.CLEAN_ORDER_COLUMNS)})
+    rows = [
+        (version, name, snapshot.table(name).count())
+        for version, snapshot in snapshots(spark, lake).items() for name in snapshot.folders
+    ]
+    return spark.createDataFrame(rows, "versao int, tabela string, linhas long")
+
+
+def build_dashboard_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the daily totals that answer every dashboard card; those per day, mechanic and status."""
+    path = f"{_lake(spark, source_dir)}/dashboard-totals"
+    write_table(totals.daily_totals(orders(spark, source_dir)), path)
+    return totals.by_day(read_table(spark, path))
+
+
 # -- models ----------------------------------------------------------------
 
 def customer_segments(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:

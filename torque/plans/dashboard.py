@@ -81,7 +81,12 @@ def _kpi_sums(orders: DataFrame, filters: Filters | None) -> DataFrame:
 
 def kpi_summary(orders: DataFrame, filters: Filters | None = None) -> DataFrame:
     """The four KPIs in one row from a single pass over the selection."""
-    return _kpi_sums(orders, filters).select(
+    return kpis_from_sums(_kpi_sums(orders, filters))
+
+
+def kpis_from_sums(sums: DataFrame) -> DataFrame:
+    """The four KPIs from the orders counted, those completed and their revenue."""
+    return sums.select(
         F.col("__done").alias("ordens_concluidas"),
         percent(F.col("__done"), F.col("__rows")).alias("taxa_conclusao"),
         round_half_away(F.col("__revenue"), 2).alias("receita_concluida"),
