@@ -20,6 +20,7 @@ from torque.plans import (
     approx,
     cleaning,
     dashboard,
+    deliveries,
     inventory,
     masking,
     operations,
@@ -309,6 +310,10 @@ def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.payment_mix_by_month(orders(spark, source_dir))
 
 
+def customer_return_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_plans.customer_return_curve(orders(spark, source_dir), customers(spark, source_dir))
+
+
 # -- time series -----------------------------------------------------------
 
 def month_over_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -357,6 +362,14 @@ def parts_margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def order_part_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.order_part_suppliers(orders(spark, source_dir), stock(spark, source_dir))
+
+
+def trace_stock_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.trace_stock_deliveries(stock(spark, source_dir))
+
+
 # -- data quality ----------------------------------------------------------
 
 def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

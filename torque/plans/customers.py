@@ -287,3 +287,30 @@ def with_surviving_customers(orders: DataFrame, merged: DataFrame) -> DataFrame:
         orders, replaced.withColumnRenamed("__old", "cliente_id"), "cliente_id", "ordem_id", "left"
     )
     return joined.withColumn("cliente_id", F.coalesce("__new", "cliente_id")).select(orders.columns)
+
+
+def customer_return_curve(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of customers of each vehicle make who aren't back after so many days (Kaplan-Meier).
+
+    Each day with a completed visit starts a wait, which ends at the customer's next such
+    day or is still open at the latest check-in. Waits are counted by length first, so
+    the running product has at most one row per make and day of the calendar.
+    """
+    last = orders.agg(F.max("data_entrada").alias("fim"))
+    visits = orders.where(completed_exact(F.col("status"))).select("cliente_id", "data_entrada").distinct()
+    later = F.lead("data_entrada").over(Window.partitionBy("cliente_id").orderBy("data_entrada"))
+    waits = visits.withColumn("volta", later).crossJoin(last).select(
+        "cliente_id", F.datediff(F.coalesce("volta", "fim"), "data_entrada").alias("dias"), F.col("volta").isNotNull().alias("voltou")
+    )
+    per_customer = waits.groupBy("cliente_id", "dias").agg(F.count("*").alias("n"), F.count_if("voltou").alias("voltas"))
+    by_length = per_customer.join(customers.select("cliente_id", "marca_veiculo"), "cliente_id").groupBy(
+        "marca_veiculo", "dias"
+    ).agg(F.sum("n").alias("n"), F.sum("voltas").alias("retornos"))
+    of_make = Window.partitionBy("marca_veiculo")
+    longer = of_make.orderBy(F.desc("dias")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = of_make.orderBy("dias").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        by_length.withColumn("em_espera", F.sum("n").over(longer)).where("retornos > 0")
+        .withColumn("sem_retorno", F.product(1 - F.col("retornos") / F.col("em_espera")).over(so_far))
+        .select("marca_veiculo", "dias", "retornos", "em_espera", "sem_retorno")
+    )
