@@ -36,7 +36,7 @@ SIMILARITY = 0.8
 RECALL = 0.999
 DEPTH = 3
 BUCKET = 32
-BLOCK = 1024
+BLOCK = 256
 _SKETCH_SHARE = 0.5  # at the bound, 0.8 of a set's picks agree; half is over 5 deviations below
 
 
