@@ -22,6 +22,7 @@ from torque.plans import (
     dashboard,
     deliveries,
     inventory,
+    levels,
     masking,
     operations,
     quality,
@@ -457,7 +458,9 @@ def merged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_order_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the re-sent versions into the processed orders table: its next
-    committed version holds the merged orders, which later reports read."""
+    committed version holds the merged orders, which later reports read.
+
+    ``clean_raw_tables`` starts again from the exports alone; merge again after it."""
     path = f"{_processed(spark, source_dir)}/ordens"
     write_table(batches.merge_versions(read_table(spark, path), _versions(spark, source_dir)), path)
     return read_table(spark, path)
@@ -484,6 +487,11 @@ def late_arrival_report(spark: SparkSession, source_dir: str, limite_dias: int =
     return batches.late_arrival_report(_versions(spark, source_dir), limite_dias)
 
 
+def workload_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lasting shifts in the share of mechanics and services, over the merged orders."""
+    return levels.workload_level_shifts(merged_orders(spark, source_dir))
+
+
 # -- lake jobs: cleaning, publishing, dashboard export ---------------------
 
 def _lake(spark: SparkSession, source_dir: str) -> str:

@@ -24,10 +24,13 @@ MERGED_COLUMNS = (*cleaning.CLEAN_ORDER_COLUMNS, "origem", ARRIVAL_COLUMN)
 def merge_versions(base: DataFrame, versions: DataFrame) -> DataFrame:
     """Latest valid version per order, else the base row.
 
-    ``base`` holds cleaned orders; ``versions`` holds valid cleaned versions
-    with ``recebido_em``. Ids compare exactly.
+    ``base`` holds cleaned orders, or the result of an earlier merge, whose rows keep
+    their arrival time, so an older version never replaces a newer one that is no
+    longer in the feed. ``versions`` holds valid cleaned versions with ``recebido_em``.
+    Ids compare exactly.
     """
-    base_rows = base.select(
+    merged_before = ARRIVAL_COLUMN in base.columns
+    base_rows = base.select(*MERGED_COLUMNS) if merged_before else base.select(
         *cleaning.CLEAN_ORDER_COLUMNS,
         F.lit("base").alias("origem"),
         F.lit(None).cast("timestamp").alias(ARRIVAL_COLUMN),
@@ -41,6 +44,7 @@ def merge_versions(base: DataFrame, versions: DataFrame) -> DataFrame:
         candidates,
         ["ordem_id"],
         [F.col("origem").desc(), F.col(ARRIVAL_COLUMN).desc()],
+        cleaning.CLEAN_ORDER_COLUMNS[1:],
     ).select(*MERGED_COLUMNS)
 
 

@@ -7,8 +7,9 @@ secret. What is left of a customer is released only where enough others share it
 
 from __future__ import annotations
 
-import hashlib
+import hmac
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +19,16 @@ SHARED_COLUMNS = ("estado", "marca_veiculo", "ano_veiculo")
 
 
 def keyed_code(value: Column, secret: bytes) -> Column:
-    """HMAC-SHA-256 of a text in hex; NULL stays NULL."""
-    key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
-    inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
-    digest = F.unhex(F.sha2(F.concat(inner, value.cast("binary")), 256))
-    return F.sha2(F.concat(outer, digest), 256)
+    """HMAC-SHA-256 of a text in hex; NULL stays NULL.
+
+    The secret travels inside the function, so query plans and event logs don't show it.
+    """
+
+    @F.pandas_udf("string")
+    def code(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: hmac.digest(secret, text.encode(), "sha256").hex(), na_action="ignore")
+
+    return code(value)
 
 
 def mask_customers(customers: DataFrame, secret: bytes, k: int = 5) -> DataFrame:

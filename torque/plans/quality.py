@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from torque.functions.parsing import (
-    is_decimal_text,
     parse_double,
     parse_iso_date,
     parse_whole_number,
@@ -32,7 +31,7 @@ DATE_COLUMNS = {"data_cadastro", "data_entrada", "data_saida", "data"}
 def _invalid(column: str, value: Column) -> Column:
     """True for a non-NULL value that does not parse as the column's type."""
     if column in DECIMAL_COLUMNS:
-        ok = is_decimal_text(value)
+        ok = parse_double(value).isNotNull()
     elif column in WHOLE_NUMBER_COLUMNS:
         ok = parse_whole_number(value).isNotNull()
     elif column in DATE_COLUMNS:
