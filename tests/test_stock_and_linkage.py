@@ -114,3 +114,27 @@ def test_planted_typing_errors_are_linked(spark):
     assert right >= 0.95 * 300 and right >= 0.98 * sum(v is not None for v in linked.values())
     twice = spark.createDataFrame([people[0], ("Z", *people[0][1:])], columns)
     assert [tuple(r)[:2] for r in linkage.likely_repeats(linkage.comparable(twice, "id"), evidence).collect()] == [("C0", "Z")]
+
+
+def test_service_paths_equal_counting_every_path(spark):
+    """Five customers; a path's services fall on ever later days, and one day may hold several."""
+    rng = random.Random(9)
+    visits = {(f"C{rng.randrange(5)}", rng.randrange(9), rng.choice("ABC")) for _ in range(60)}
+    rows = [(c, DAY + dt.timedelta(d), s, "Concluído") for c, d, s in visits]
+    rows += [rows[0], ("C0", DAY, None, "Concluído"), ("C9", DAY, "A", "Cancelado")]
+    followed = Counter()
+    for customer in {c for c, _, _ in visits}:
+        paths = {(): -1}  # each path with the first day on which it is complete
+        open_paths = dict(paths)
+        while open_paths:
+            longer: dict[tuple, int] = {}
+            for path, day in open_paths.items():
+                for c, d, s in visits:
+                    if c == customer and d > day:
+                        longer[(*path, s)] = min(d, longer.get((*path, s), 99))
+            paths |= longer
+            open_paths = longer
+        followed.update(p for p in paths if len(p) > 1)
+    orders = spark.createDataFrame(rows, "cliente_id string, data_entrada date, servico string, status string")
+    got = {tuple(r.servicos): (r.clientes, r.suporte) for r in customers.usual_service_paths(orders, 0.6).collect()}
+    assert got == {p: (n, n / 5) for p, n in followed.items() if n >= 3} and len(got) > 20

@@ -315,6 +315,10 @@ def customer_return_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_plans.customer_return_curve(orders(spark, source_dir), customers(spark, source_dir))
 
 
+def usual_service_paths(spark: SparkSession, source_dir: str, suporte_min: float = 0.2) -> DataFrame:
+    return customer_plans.usual_service_paths(orders(spark, source_dir), suporte_min)
+
+
 # -- time series -----------------------------------------------------------
 
 def month_over_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

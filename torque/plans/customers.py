@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -314,3 +315,28 @@ def customer_return_curve(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .withColumn("sem_retorno", F.product(1 - F.col("retornos") / F.col("em_espera")).over(so_far))
         .select("marca_veiculo", "dias", "retornos", "em_espera", "sem_retorno")
     )
+
+
+def usual_service_paths(orders: DataFrame, suporte_min: float = 0.2) -> DataFrame:
+    """Orders of services that at least ``suporte_min`` of all customers go through on ever later days.
+
+    Each customer is one sequence of visits, at most one per day of the calendar, mined
+    by Spark's PrefixSpan. Services of one visit have no order, so only paths with one
+    service per step count.
+    """
+    completed = orders.where(completed_exact(F.col("status")))
+    served = completed.where("servico is not null").select("cliente_id", "data_entrada", "servico").distinct()
+    visits = served.groupBy("cliente_id", "data_entrada").agg(F.collect_list("servico").alias("servicos"))
+    histories = visits.groupBy("cliente_id").agg(
+        F.array_sort(F.collect_list(F.struct("data_entrada", "servicos"))).getField("servicos").alias("sequence")
+    )
+    # Slightly below the wanted share, which is then compared exactly.
+    miner = PrefixSpan(minSupport=max(suporte_min - 1e-9, 0.0), maxPatternLength=10_000)
+    found = miner.findFrequentSequentialPatterns(histories)
+    steps = found.where((F.size("sequence") >= 2) & F.forall("sequence", lambda step: F.size(step) == 1))
+    share = F.col("freq") / F.col("todos")
+    return (
+        steps.crossJoin(histories.agg(F.count("*").alias("todos")))
+        .select(F.flatten("sequence").alias("servicos"), F.col("freq").alias("clientes"), share.alias("suporte"))
+        .where(F.col("suporte") >= suporte_min)
+    )
