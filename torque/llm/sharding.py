@@ -5,10 +5,11 @@ added up, and a small map assigns slots to shards so that shard sizes come out
 near equal. The map is a table with versions: growing or rebalancing edits the
 map, so only the records of re-assigned slots move.
 
-Equal texts hash to the same slot and so share a shard, unless their slot is
-heavier than a small part of a shard; the records of such a slot are dealt out
-over all slots by their key, so no group of copies can overload a shard or a
-task. Null and empty texts weigh one byte, like the separator after a text.
+Equal texts hash to the same slot and so share a shard, unless their copies weigh
+more than half of a shard's fair share; the records of such a text are dealt out
+over all slots by their key, so no group of copies can overload a shard. Records
+are numbered in portions of a slot, so none can overload a task either. Null and
+empty texts weigh one byte, like the separator after a text.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from torque.llm.workspace import new_folder, stored
 from torque.sources.lake import read_table, write_table
 
 SLOTS = 4096
-_HEAVY = 16  # a text slot above 1/16 of a shard's fair share is dealt out by key
+PORTIONS = 32
+_HEAVY = 2  # copies of a text above 1/2 of a shard's fair share are dealt out by key
 
 
 def _slot(value: Column, slots: int) -> Column:
@@ -32,28 +34,27 @@ def assign_slots(
 ) -> DataFrame:
     """``records`` plus ``virtual_slot``; copies agree in ``content``.
 
-    At most ``2 * 16 * shards`` slots can be heavy, whatever the input.
+    At most ``2 * shards`` texts can be heavy, whatever the input.
     """
-    by_content = records.withColumn("_slot", _slot(F.col(content), slots))
-    sums = by_content.groupBy("_slot").agg(F.sum(size).alias("_bytes"), F.count("*").alias("_rows"))
-    total = sums.agg(F.sum("_bytes").alias("_all_bytes"), F.sum("_rows").alias("_all_rows"))
-    part = F.lit(_HEAVY * shards)
+    texts = records.groupBy(F.col(content).alias("_text")).agg(F.sum(size).alias("_bytes"))
+    total = records.agg(F.sum(size).alias("_all_bytes"))
     heavy = (
-        sums.join(F.broadcast(total))
-        .where((F.col("_bytes") * part > F.col("_all_bytes")) | (F.col("_rows") * part > F.col("_all_rows")))
-        .select("_slot", F.lit(True).alias("_heavy"))
+        texts.join(F.broadcast(total))
+        .where(F.col("_bytes") * F.lit(_HEAVY * shards) > F.col("_all_bytes"))
+        .select("_text", F.lit(True).alias("_heavy"))
     )
     by_key = F.when(F.col("_heavy"), _slot(F.struct(F.lit("key"), F.col(key)), slots))
     return (
-        by_content.join(F.broadcast(heavy), "_slot", "left")
-        .withColumn("virtual_slot", F.coalesce(by_key, F.col("_slot")))
-        .drop("_slot", "_heavy")
+        records.join(F.broadcast(heavy), F.col(content).eqNullSafe(F.col("_text")), "left")
+        .withColumn("virtual_slot", F.coalesce(by_key, _slot(F.col(content), slots)))
+        .withColumn("_portion", F.pmod(F.xxhash64(F.lit("portion"), key), F.lit(PORTIONS)))
+        .drop("_text", "_heavy")
     )
 
 
 def slot_sizes(assigned: DataFrame, size: str) -> DataFrame:
-    """Rows and bytes of each used slot: at most one row per slot."""
-    return assigned.groupBy("virtual_slot").agg(
+    """Rows and bytes of each portion of the used slots."""
+    return assigned.groupBy("virtual_slot", "_portion").agg(
         F.count("*").alias("slot_rows"), F.sum(size).alias("slot_bytes")
     )
 
@@ -101,7 +102,7 @@ def shard_records(
     """``records`` plus ``virtual_slot``, ``shard``, ``map_version`` and ``slot``.
 
     ``slot`` is the record's place in its shard, from 0 without gaps, by
-    virtual slot and key. ``map_path`` names the map table: its newest version
+    virtual slot, a hash of the key, and the key. ``map_path`` names the map table: its newest version
     is edited to the sizes found here and written as the next version.
     """
     spark: SparkSession = records.sparkSession
@@ -111,20 +112,22 @@ def shard_records(
         current = read_table(spark, map_path)
     except FileNotFoundError:
         current = None
-    write_table(edited_map(sizes, shards, current), map_path)
-    in_shard = Window.partitionBy("shard").orderBy("virtual_slot")
+    whole = sizes.groupBy("virtual_slot").agg(F.sum("slot_bytes").alias("slot_bytes"))
+    write_table(edited_map(whole, shards, current), map_path)
+    in_shard = Window.partitionBy("shard").orderBy("virtual_slot", "_portion")
     placed = sizes.join(F.broadcast(read_table(spark, map_path)), "virtual_slot").select(
         "virtual_slot",
+        "_portion",
         "shard",
         F.col("version").alias("map_version"),
         (F.sum("slot_rows").over(in_shard) - F.col("slot_rows")).alias("_before"),
     )
-    in_slot = Window.partitionBy("virtual_slot").orderBy(key)
+    in_portion = Window.partitionBy("virtual_slot", "_portion").orderBy(key)
     return (
-        assigned.withColumn("_place", F.row_number().over(in_slot) - 1)
-        .join(F.broadcast(placed), "virtual_slot")
+        assigned.withColumn("_place", F.row_number().over(in_portion) - 1)
+        .join(F.broadcast(placed), ["virtual_slot", "_portion"])
         .withColumn("slot", F.col("_before") + F.col("_place"))
-        .drop("_place", "_before")
+        .drop("_portion", "_place", "_before")
     )
 
 
