@@ -58,9 +58,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of ``benchmark``."""
-    leaks = find_contained(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.select(COLUMNS).join(leaks, "doc_id", "left_anti").select(COLUMNS)
+    """Drop documents that contain an item of ``benchmark``, those without an id too."""
+    docs = numbered(docs)
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    leaks = find_contained(docs.select(F.col("row").alias("doc_id"), "text"), items).select(F.col("doc_id").alias("row"))
+    return docs.join(leaks.distinct(), "row", "left_anti").select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
