@@ -41,3 +41,10 @@ def test_one_of_each_repeated_row_stays(spark, folder):
     again = [*rows[:5], *rows[-2:], rows[0], (None, text(3)), (7, text(7) + " more")]
     stage = ("near duplicates", corpus_pipeline.drop_near_duplicates)
     assert run(spark, folder, rows + again, [stage]) == sorted(rows, key=str)
+
+
+def test_leaks_go_with_and_without_an_id(spark, folder):
+    leak = f"{text(60)} {text(999)} {text(61)}"
+    rows = [(1, text(1)), (2, leak), (None, text(2)), (None, leak), (None, None)]
+    stage = ("benchmark items", corpus_pipeline.drop_benchmark_leaks)
+    assert run(spark, folder, rows, [stage]) == sorted([rows[0], rows[2], rows[4]], key=str)
