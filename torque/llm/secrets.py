@@ -1,19 +1,20 @@
 """Secret scan with a random forest that removes false positives.
 
 Every long value in a token with a digit or a run of capitals is a candidate,
-and so is every long value assigned to a credential word. Many are
-harmless: card and phone numbers, addresses, identifiers. A random forest decides by the candidate's
-length, its changes between character classes, how much of it dictionary words
-cover, where it was found and which words stand beside it. It is trained on
-labelled findings.
+and so is every value assigned to a credential word, however short a password is.
+Many are harmless: card and phone numbers, addresses, identifiers. A random
+forest decides by the candidate's length, its changes between character classes,
+how much of it dictionary words cover, where it was found and which words stand
+beside it. It is trained on labelled findings.
 
 Everything runs as DataFrame expressions and Spark ML inside the JVM.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from torque.llm.workspace import stored
 
 MIN_LENGTH = 12
+#: The shortest value assigned to a credential word that counts as one: a PIN.
+MIN_ASSIGNED = 4
 DICTIONARY_WORDS = 5000
 #: Labelled findings of either kind that the forest learns from at most, on average.
 MAX_LABELLED = 20_000
@@ -28,8 +31,9 @@ MAX_LABELLED = 20_000
 CREDENTIAL_WORDS = "pass|pwd|secret|token|key|auth|credential"
 #: Formats in which findings count as confirmed: cloud access key ids, and values assigned to a credential word.
 CONFIRMED = [r"^AKIA[0-9A-Z]{16}$"]
-#: Formats that are never secrets: numbers with separators, e-mail and web addresses.
-HARMLESS = [r"^[0-9.:+()/-]+$", r"@", r"://"]
+#: Formats that are never secrets: numbers with separators and e-mail addresses. A password may hold an ``@``.
+HARMLESS = [r"^[0-9.:+()/-]+$", r"^[\w.+-]+@[\w-]+(\.[\w-]+)*\.[A-Za-z]{2,}$"]
+WEB_ADDRESS = "://"
 #: Between the values of a token: the ``@`` after a URL's password, assignments, list items. Padding ``=`` is none.
 SEPARATORS = (
     r"""@(?<=://[^/?#@]{1,256}@)|["']?[=:]+>?["'({\[]*(?=[^\s=:"',;&)}\]])|["'],["']?|[,;&?](?=["']?[\w.-]+["']?[=:])"""
@@ -41,8 +45,10 @@ ASSIGNMENT = rf"(?i)({CREDENTIAL_WORDS})[\w-]*[^\w\s]{{0,3}}\s*[=:][^A-Za-z0-9+]
 URL_PASSWORD = "://[^/?#@]*:[^/?#@]+@"
 FEATURES = [
     "length", "changes", "letters", "distinct_share", "coverage",
-    "place", "after_sign", "credential_beside", "word_before",
+    "after_sign", "credential_beside", "place", "word_before",
 ]
+#: Features that are numbers of groups, without an order.
+GROUPS = ["place", "word_before"]
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
@@ -55,20 +61,26 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     token = F.col("tokens")
     named = lambda i: F.concat_ws(" ", F.get(token, i - 2), F.get(token, i - 1)).rlike(ASSIGNMENT)
     wanted = lambda t, i: t.rlike("[0-9]|[A-Z]{6}") | t.rlike(ASSIGNED_VALUE) | t.rlike(URL_PASSWORD) | named(i)
-    places = F.filter(
-        F.transform("tokens", lambda t, i: F.when(F.length(t) >= MIN_LENGTH, F.when(wanted(t, i), i))),
-        lambda i: i.isNotNull(),
+    has_sign = lambda t: F.contains(t, F.lit("=")) | F.contains(t, F.lit(":"))
+    # The signs are looked up first, since most short tokens have none near them.
+    short = lambda t, i: (has_sign(t) & t.rlike(ASSIGNED_VALUE)) | (
+        (has_sign(F.get(token, i - 1)) | has_sign(F.get(token, i - 2))) & named(i)
     )
+    is_place = lambda t, i: F.when(F.length(t) >= MIN_LENGTH, wanted(t, i)).when(F.length(t) >= MIN_ASSIGNED, short(t, i))
+    places = F.filter(F.transform("tokens", lambda t, i: F.when(is_place(t, i), i)), lambda i: i.isNotNull())
     at = F.col("position")
     beside = lambda k: F.coalesce(F.get(token, at + k), F.lit(""))
     found = split.withColumn("position", F.explode(places)).select(
         "doc_id", "source", "position", beside(0).alias("token"),
         F.concat_ws(" ", beside(-2), beside(-1)).alias("before"), beside(1).alias("after"),
     )
-    values = F.concat(F.split("token", SEPARATORS), F.regexp_extract_all("token", F.lit(ASSIGNED_VALUE), F.lit(1)))
     core = lambda v: F.regexp_extract(v, r"(?s)^[^A-Za-z0-9+]*(.*?)[^A-Za-z0-9+/=]*$", 1)
-    long_ones = F.filter(F.array_distinct(F.transform(values, core)), lambda v: F.length(v) >= MIN_LENGTH)
-    return found.select("*", F.posexplode(long_ones).alias("part", "candidate"))
+    longer = lambda values, least: F.filter(F.transform(values, core), lambda v: F.length(v) >= least)
+    parts = F.split("token", SEPARATORS)
+    after_name = F.when(F.col("before").rlike(ASSIGNMENT), F.slice(parts, 1, 1)).otherwise(F.array().cast("array<string>"))
+    assigned = F.concat(F.regexp_extract_all("token", F.lit(ASSIGNED_VALUE), F.lit(1)), after_name)
+    values = F.array_distinct(F.concat(longer(parts, MIN_LENGTH), longer(assigned, MIN_ASSIGNED)))
+    return found.select("*", F.posexplode(values).alias("part", "candidate"))
 
 
 def common_words(documents: DataFrame, limit: int = DICTIONARY_WORDS) -> DataFrame:
@@ -102,17 +114,23 @@ def with_features(candidates: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def label_by_format(candidates: DataFrame) -> DataFrame:
-    """``candidates`` plus ``label``: 1 confirmed, 0 harmless, null unknown."""
+    """``candidates`` plus ``label``: 1 confirmed, 0 harmless, null unknown.
+
+    Numbers and addresses assigned to a credential word stay unknown, since
+    ``key=`` introduces both passwords and plain identifiers.
+    """
     any_of = lambda column, patterns: F.col(column).rlike("|".join(patterns))
     lead = F.expr("substring_index(token, candidate, 1)")
     unlike_word = F.col("candidate").rlike("[^A-Za-z]|[A-Z]{6}")
     in_url = F.col("token").rlike(URL_PASSWORD) & lead.rlike("://[^/?#@]*:[^A-Za-z0-9+]*$")
-    in_token = lead.rlike(ASSIGNMENT) & unlike_word & ~any_of("candidate", HARMLESS)
-    assigned = F.concat_ws(" ", "before", lead).rlike(ASSIGNMENT) & unlike_word
+    harmless = any_of("candidate", HARMLESS) | any_of("token", HARMLESS)
+    in_token = lead.rlike(ASSIGNMENT)
+    assigned = in_token | F.concat_ws(" ", "before", lead).rlike(ASSIGNMENT)
     return candidates.withColumn(
         "label",
-        F.when(any_of("candidate", CONFIRMED) | in_url | in_token, 1.0)
-        .when(any_of("token", HARMLESS), 0.0).when(assigned, 1.0).cast("double"),
+        F.when(any_of("candidate", CONFIRMED) | in_url | (in_token & unlike_word & ~harmless), 1.0)
+        .when((harmless & ~assigned) | F.col("token").contains(WEB_ADDRESS), 0.0)
+        .when(assigned & unlike_word & ~harmless, 1.0).cast("double"),
     )
 
 
@@ -129,10 +147,15 @@ def classify(candidates: DataFrame, labelled: DataFrame, max_labelled: int = MAX
         return candidates.withColumn("probability", F.lit(1.0)).withColumn("is_secret", F.lit(True))
     draw = F.pmod(F.xxhash64("doc_id", "position", "part"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.when(F.col("label") == 1, max_labelled / sizes[1.0]).otherwise(max_labelled / sizes[0.0])
-    gather = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+    sample = labelled.where("label is not null").where(draw < share)
+    encoded = [f"{c}_group" for c in GROUPS]
+    groups = OneHotEncoder(inputCols=GROUPS, outputCols=encoded, handleInvalid="keep")
+    gather = VectorAssembler(
+        inputCols=[c for c in FEATURES if c not in GROUPS] + encoded, outputCol="features", handleInvalid="keep"
+    )
     forest = RandomForestClassifier(numTrees=30, maxDepth=8, seed=1, labelCol="label")
-    model = forest.fit(gather.transform(labelled.where("label is not null").where(draw < share)))
-    scored = model.transform(gather.transform(candidates))
+    model = Pipeline(stages=[groups, gather, forest]).fit(sample)
+    scored = model.transform(candidates)
     probability: Column = vector_to_array("probability")[1]
     return scored.select(
         *[F.col(c) for c in candidates.columns], probability.alias("probability"),
