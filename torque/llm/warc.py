@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ from torque.llm.workspace import new_folder, stored
 
 ARCHIVE_BYTES = 1 << 30
 RANGE_BYTES = 8 << 20
+TASK_BYTES = 64 << 20
 GAP_BYTES = 64 << 10
 _INDEX = (
     "archive string, offset long, length long, url string, payload_digest string, "
@@ -161,10 +163,14 @@ def read_records(selected: DataFrame, folder: str, gap: int = GAP_BYTES) -> Data
     """``page_id, fields, payload`` of the selected index rows.
 
     Records are grouped by regions of 8 MiB of an archive; within a region,
-    records less than ``gap`` bytes apart are fetched by one read.
+    records less than ``gap`` bytes apart are fetched by one read. The number
+    of tasks follows from the bytes to read, not from the size of the index.
     """
     place = F.struct("offset", "length", "page_id")
-    regions = selected.groupBy("archive", F.floor(F.col("offset") / RANGE_BYTES).alias("region")).agg(
+    placed = selected.withColumn("region", F.floor(F.col("offset") / RANGE_BYTES))
+    size = placed.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(math.ceil(size / TASK_BYTES), selected.sparkSession.sparkContext.defaultParallelism)
+    regions = placed.repartition(tasks, "archive", "region").groupBy("archive", "region").agg(
         F.collect_list(place).alias("records")
     )
     return regions.mapInArrow(_read(folder, gap), "page_id long, fields map<string,string>, payload binary")
