@@ -5,10 +5,12 @@ is left of the budget is a weighted sample without replacement: a document
 with weight ``w`` gets the key ``Exp(1) / w``, documents are taken in key
 order, and the sample ends where the running token count meets the budget.
 
-Keys come from a hash of the document id and a seed, so reruns agree. The
-running count is split: each source's keys fall into fixed ranges, whose
-totals are added up first, and documents are ordered only within the one range
-where the budget ends.
+Keys come from a hash of the document's id and text and a seed, so reruns agree,
+also where ids are missing or repeated. The running count is split: each
+source's keys fall into ranges, whose totals are added up first, and documents
+are ordered only within the one range where the budget ends. Ranges have equal
+widths in the logarithm of the key. A weight only shifts that logarithm, so
+whatever the weights, no range holds more than 1 in 1,390 documents on average.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
 QUALITY_WEIGHTS = {0: 0.25, 1: 1.0}
 UNRATED_WEIGHT = 0.5
-_RANGES = 1024
+_RANGES = 512  # per unit of the natural logarithm, whose density is 1/e at most
 
 
 def word_count(text: str) -> Column:
@@ -30,6 +32,11 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def draw_number() -> Column:
+    """What a document's random key is made from; only equal rows share it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def source_targets(
     sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, max_epochs: float = MAX_EPOCHS
 ) -> DataFrame:
@@ -77,7 +84,7 @@ def mix_to_targets(
     documents = documents.select(
         "*", F.coalesce("source", F.lit("")).alias("_name"), F.col("source").isNull().alias("_null"),
         order_key.alias("_key"),
-    ).withColumn("_range", F.floor(F.lit(_RANGES) * (1 - F.exp(-F.col("_key")))).cast("int"))
+    ).withColumn("_range", F.floor(F.lit(_RANGES) * F.log("_key")).cast("int"))
     targets = targets.select(
         F.coalesce("source", F.lit("")).alias("_name"), F.col("source").isNull().alias("_null"),
         "source_size", "target",
@@ -118,19 +125,22 @@ def quality_weights(documents: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def mix_sizes(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """How often the mix takes each of ``documents`` (``doc_id, source, size``)."""
+def mix_sizes(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """How often the mix takes each of ``documents`` (``doc_id, source, size``).
+
+    Where ids may be null or repeated, ``key`` names a column made by :func:`draw_number`.
+    """
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
     return mix_to_targets(
-        quality_weights(documents, labels), source_targets(sizes), "doc_id", "size", F.col("sample_weight")
+        quality_weights(documents, labels), source_targets(sizes), key, "size", F.col("sample_weight")
     )
 
 
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The words that a mix of all documents by source weights takes from each."""
     documents = spark.read.parquet(f"{source_dir}/documents.parquet").select(
-        "doc_id", "source", word_count("text").alias("size")
+        "doc_id", "source", word_count("text").alias("size"), draw_number().alias("draw")
     )
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "quality")
-    mixed = mix_sizes(stored(documents, "document-words"), labels)
+    mixed = mix_sizes(stored(documents, "document-words"), labels, "draw")
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
