@@ -249,6 +249,7 @@ def similar_documents(
 ) -> DataFrame:
     """``doc_id, class_id, n_links`` for every row of ``documents`` (``doc_id, text``).
 
+    Ids are unique; number the rows first where they may not be.
     ``n_links`` counts the other documents whose shingle sets have at least the
     given Jaccard similarity; ``class_id`` is the smallest id reachable by such
     links. Texts of under five words have one shingle; null and blank texts have
@@ -289,6 +290,24 @@ def similar_documents(
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's near-duplicate class, its links, and whether it stays (one per class)."""
-    found = similar_documents(spark.read.parquet(f"{source_dir}/documents.parquet"))
-    return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    """Every document's near-duplicate class, its links, and whether it stays (one per class).
+
+    Rows are compared, not ids: repeated rows are copies of each other, and an id
+    with two texts has a row for each. A class is named by its smallest id; the
+    name is null if none of its rows has an id.
+    """
+    rows = spark.read.parquet(f"{source_dir}/documents.parquet").select(
+        "doc_id", "text", F.monotonically_increasing_id().alias("row")
+    )
+    rows = stored(rows, "numbered-documents")
+    found = similar_documents(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    found = stored(found.join(rows.select("row", "doc_id"), "row"), "row-classes")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    heads = found.groupBy(F.col("class_id").alias("class")).agg(F.min(order).alias("head"), F.count("*").alias("n"))
+    shared = heads.where("n > 1")
+    return found.join(shared, found.class_id == shared["class"], "left").select(
+        "doc_id",
+        F.when(F.col("head").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("class_id"),
+        "n_links",
+        F.coalesce(F.col("head.row") == F.col("row"), F.lit(True)).alias("kept"),
+    )
