@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torque.llm.decontamination import find_contained
-from torque.llm.mixing import mix_sizes, word_count
+from torque.llm.mixing import draw_number, mix_sizes, word_count
 from torque.llm.sharding import shard_records, text_size
 from torque.llm.similarity_join import similar_documents
 from torque.llm.toxicity import score, train_on_labels
@@ -67,9 +67,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its target share of the words."""
-    docs = numbered(docs, word_count("text").alias("size"))
+    docs = numbered(docs, word_count("text").alias("size"), draw_number().alias("draw"))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    copies = mix_sizes(docs.select("row", "doc_id", "source", "size"), labels).where("copies > 0")
+    copies = mix_sizes(docs.select("row", "doc_id", "source", "size", "draw"), labels, "draw").where("copies > 0")
     repeated = docs.join(copies.select("row", "copies"), "row")
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
 
