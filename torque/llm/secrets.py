@@ -169,10 +169,11 @@ def scan_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     documents = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "source", "text")
     words = stored(common_words(documents), "dictionary")
-    candidates = stored(label_by_format(with_features(find_candidates(documents), words)), "candidates")
-    found = classify(candidates, candidates)
+    found = stored(find_candidates(documents), "found-values")  # read twice for the features
+    candidates = stored(label_by_format(with_features(found, words)), "candidates")
+    scored = classify(candidates, candidates)
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy("position", "part"))
-    return found.select(
+    return scored.select(
         "doc_id", number.alias("finding"), "position", F.length("candidate").alias("length"),
         F.sha2("candidate", 256).alias("candidate_sha256"), "label", "probability", "is_secret",
     )
