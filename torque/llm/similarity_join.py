@@ -15,12 +15,18 @@ by shingle.
 Texts with equal sets count as one set with several copies, so copies are never
 expanded into pairs. Large buckets are cut into blocks, and each task compares
 two blocks.
+
+Counting every link of a large group takes a comparison of all its blocks with
+each other. Where only the classes are wanted, ``duplicate_classes`` compares
+each block with itself first. That connects most sets of a group of near copies,
+and from then on only sets that are still apart have to meet.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -243,19 +249,17 @@ def _verify(similarity: float):
     return run
 
 
-def similar_documents(
-    documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
-    depth: int = DEPTH, bucket: int = BUCKET, block: int = BLOCK,
-) -> DataFrame:
-    """``doc_id, class_id, n_links`` for every row of ``documents`` (``doc_id, text``).
+class _Candidates(NamedTuple):
+    """What the comparison of texts starts from; ids are those of the first text with a set."""
 
-    Ids are unique; number the rows first where they may not be.
-    ``n_links`` counts the other documents whose shingle sets have at least the
-    given Jaccard similarity; ``class_id`` is the smallest id reachable by such
-    links. Texts of under five words have one shingle; null and blank texts have
-    none, link with nothing and form classes of their own. Documents without an
-    id have neither links nor a class. Other columns are ignored.
-    """
+    texts: DataFrame  # doc_id, text
+    members: DataFrame  # doc_id, first, copies: every text that has a set
+    firsts: DataFrame  # doc_id, copies
+    buckets: DataFrame  # path, doc_id, size
+    sketches: DataFrame  # doc_id, n, steps, paths
+
+
+def _candidates(documents: DataFrame, similarity: float, recall: float, depth: int, bucket: int) -> _Candidates:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     runs = runs_needed(similarity, recall, depth)
     picked = stored(texts.mapInArrow(_pick(Picks(similarity, runs, depth)), _PICKED), "picks")
@@ -263,32 +267,119 @@ def similar_documents(
     members = stored(picked.select("doc_id", "set_key").join(classes, "set_key").drop("set_key"), "copies")
     firsts = members.where("doc_id = first").select("doc_id", "copies").dropDuplicates(["doc_id"])
     sets = stored(picked.drop("set_key").dropDuplicates(["doc_id"]).join(firsts, "doc_id"), "sets")
-
     buckets = stored(_buckets(sets, runs, depth, bucket), "buckets")
     paths = buckets.groupBy("doc_id").agg(F.collect_list("path").alias("paths"))
-    rows = pair_blocks(buckets, block).join(sets.join(paths, "doc_id").select("doc_id", "n", "steps", "paths"), "doc_id")
-    opened = rows.repartition("task").sortWithinPartitions("task").mapInArrow(
+    return _Candidates(texts, members, firsts, buckets, sets.join(paths, "doc_id").select("doc_id", "n", "steps", "paths"))
+
+
+def _links(found: _Candidates, tasks: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id, links, root``: the similar sets of each task of ``path, doc_id, side, cross, task``."""
+    opened = tasks.join(found.sketches, "doc_id").repartition("task").sortWithinPartitions("task").mapInArrow(
         _open_pairs(similarity), "task long, doc_id long, partners array<long>"
     )
-    opened = stored(opened, "open-pairs").join(firsts, "doc_id").join(texts.where("doc_id is not null"), "doc_id")
-    links = stored(
+    opened = stored(opened, "open-pairs").join(found.firsts, "doc_id")
+    opened = opened.join(found.texts.where("doc_id is not null"), "doc_id")
+    return stored(
         opened.repartition("task").sortWithinPartitions("task").mapInArrow(
             _verify(similarity), "doc_id long, links long, root long"
         ),
         "links",
     )
+
+
+def similar_documents(
+    documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
+    depth: int = DEPTH, bucket: int = BUCKET, block: int = BLOCK,
+) -> DataFrame:
+    """``doc_id, class_id, n_links`` for every row of ``documents`` (``doc_id, text``).
+
+    Ids are unique; number the rows first where they may not be.
+    ``n_links`` counts the other documents whose shingle sets have at least the
+    given Jaccard similarity; ``class_id`` is the smallest id reachable by such
+    links. Texts of under five words have one shingle; null and blank texts have
+    none, link with nothing and form classes of their own. Documents without an
+    id have neither links nor a class. Other columns are ignored.
+    """
+    found = _candidates(documents, similarity, recall, depth, bucket)
+    links = _links(found, pair_blocks(found.buckets, block), similarity)
     groups = connected_components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
-    linked = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    found = linked.join(groups, linked.doc_id == groups.node).select(F.col("doc_id").alias("first"), "links", "component")
-    known = members.join(found, "first", "left").select(
+    counted = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    linked = counted.join(groups, counted.doc_id == groups.node).select(F.col("doc_id").alias("first"), "links", "component")
+    known = found.members.join(linked, "first", "left").select(
         "doc_id",
         F.coalesce("component", "first").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    rest = texts.select("doc_id").join(members, "doc_id", "left_anti")
+    rest = found.texts.select("doc_id").join(found.members, "doc_id", "left_anti")
     return known.unionByName(rest.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
 
 
+def own_blocks(buckets: DataFrame, block: int) -> DataFrame:
+    """``path, doc_id, side, cross, task``: each bucket's sets dealt into blocks, one row per set.
+
+    Every bucket is dealt differently, so sets that share several buckets meet
+    others in each of them.
+    """
+    own = F.pmod(F.xxhash64("path", "doc_id"), F.ceil(F.col("size") / block))
+    return buckets.select("path", "doc_id", F.lit(0).alias("side"), F.lit(False).alias("cross"), F.xxhash64("path", own).alias("task"))
+
+
+def blocks_apart(buckets: DataFrame, groups: DataFrame, block: int) -> DataFrame:
+    """``path, doc_id, side, cross, task``: the sets of large buckets that are not yet connected.
+
+    ``groups`` (``node, component``) holds the connections known so far. In each
+    bucket of several blocks, all sets outside its largest component meet that
+    component and each other. A bucket in one component needs nothing more.
+    """
+    large = buckets.where(F.col("size") > block).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    large = large.select("path", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+    parts = large.groupBy("path", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("path").agg(F.max(F.struct("n", "component")).alias("main"))
+    placed = large.join(main, "path").where("size > main.n").select(
+        "path", "doc_id", (F.col("component") == F.col("main.component")).alias("inside"),
+        F.col("main.n").alias("n_inside"), (F.col("size") - F.col("main.n")).alias("n_outside"),
+    )
+    placed = stored(placed, "sets-apart")
+
+    def blocks(inside: bool) -> tuple:
+        sizes = F.col("n_inside"), F.col("n_outside")
+        own, other = (F.ceil(n / block) for n in (sizes if inside else sizes[::-1]))
+        return F.pmod(F.xxhash64("doc_id"), own).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), other - 1)).alias("other")
+
+    inner = placed.where("inside").select("path", "doc_id", F.lit(1).alias("side"), *blocks(True))
+    outer = placed.where("not inside").select("path", "doc_id", F.lit(0).alias("side"), *blocks(False))
+    across = inner.select("path", "doc_id", "side", F.col("own").alias("i"), F.col("other").alias("o")).unionByName(
+        outer.select("path", "doc_id", "side", F.col("other").alias("i"), F.col("own").alias("o"))
+    ).select("path", "doc_id", "side", F.lit(True).alias("cross"), F.xxhash64("path", "i", "o", F.lit("across")).alias("task"))
+    outside = placed.where("not inside and n_outside > 1").select("path", "doc_id", F.col("n_outside").alias("size"))
+    return across.unionByName(pair_blocks(outside, block).select(across.columns))
+
+
+def duplicate_classes(
+    documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
+    depth: int = DEPTH, bucket: int = BUCKET, block: int = BLOCK,
+) -> DataFrame:
+    """``doc_id, class_id`` for every row of ``documents``: the classes of ``similar_documents``.
+
+    Links are not counted, so sets that are connected already need no comparison
+    and a large group of near copies costs rows in proportion to its size. Ids,
+    blank texts and other columns are treated as there.
+    """
+    found = _candidates(documents, similarity, recall, depth, bucket)
+    near = _links(found, own_blocks(found.buckets, block), similarity).select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
+    groups = connected_components(near)
+    if not found.buckets.where(F.col("size") > block).isEmpty():
+        groups = stored(groups, "groups")
+        apart = _links(found, blocks_apart(found.buckets, groups, block), similarity)
+        far = apart.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
+        groups = connected_components(far.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    known = found.members.join(groups, F.col("first") == F.col("node"), "left").select(
+        "doc_id", F.coalesce("component", "first").alias("class_id")
+    )
+    rest = found.texts.select("doc_id").join(found.members, "doc_id", "left_anti")
+    return known.unionByName(rest.select("doc_id", F.col("doc_id").alias("class_id")))
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's near-duplicate class, its links, and whether it stays (one per class).
 
