@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from torque.llm.decontamination import find_contained
 from torque.llm.mixing import draw_number, mix_sizes, word_count
 from torque.llm.sharding import shard_records, text_size
-from torque.llm.similarity_join import similar_documents
+from torque.llm.similarity_join import duplicate_classes
 from torque.llm.toxicity import score, train_on_labels
 from torque.llm.workspace import new_folder, stored
 
@@ -46,9 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     similar to nothing; of these only repeated rows with an id go.
     """
     docs = numbered(docs, (word_count("text") == 0).alias("blank"))
-    classes = similar_documents(docs.select(F.col("row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row"), "class_id"
-    )
+    classes = duplicate_classes(docs.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
     repeats = F.when(F.col("blank") & F.col("doc_id").isNotNull(), F.struct("doc_id", "text"))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     rows = docs.select("row", repeats.alias("repeats"), order.alias("order")).join(classes, "row")
