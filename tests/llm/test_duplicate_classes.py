@@ -59,6 +59,17 @@ def test_classes_equal_all_pairs(spark, texts, block):
     assert dict(map(tuple, found)) == dict(enumerate(classes(texts)))
 
 
+def test_texts_without_partner_have_no_links(spark, texts):
+    """Texts with many changed words are ruled out; none that has a link is."""
+    alone = [" ".join(words(random.Random(100 + i), 40) + texts[0].split()[:100]) for i in range(5)]
+    distinct = sorted({t for t in texts if t and t.strip()}) + alone
+    sets = [shingles(t) for t in distinct]
+    linked = {i for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j and len(a & b) >= 0.8 * len(a | b)}
+    rows = spark.createDataFrame(list(enumerate(distinct)), "doc_id long, text string")
+    found = {r.doc_id for r in similarity_join.without_partner(rows).collect()}
+    assert not found & linked and found >= set(range(len(distinct) - 5, len(distinct)))
+
+
 def test_empty_table_has_no_classes(spark):
     assert similarity_join.duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

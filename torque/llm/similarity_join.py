@@ -19,7 +19,8 @@ two blocks.
 Counting every link of a large group takes a comparison of all its blocks with
 each other. Where only the classes are wanted, ``duplicate_classes`` compares
 each block with itself first. That connects most sets of a group of near copies,
-and from then on only sets that are still apart have to meet.
+and from then on only sets that are still apart have to meet. Sets with too many
+shingles of their own to be similar to anything are left out of that.
 """
 
 from __future__ import annotations
@@ -332,9 +333,9 @@ def blocks_apart(buckets: DataFrame, groups: DataFrame, block: int) -> DataFrame
     component and each other. A bucket in one component needs nothing more.
     """
     large = buckets.where(F.col("size") > block).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    large = large.select("path", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+    large = large.select("path", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     parts = large.groupBy("path", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("path").agg(F.max(F.struct("n", "component")).alias("main"))
+    main = parts.groupBy("path").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"))
     placed = large.join(main, "path").where("size > main.n").select(
         "path", "doc_id", (F.col("component") == F.col("main.component")).alias("inside"),
         F.col("main.n").alias("n_inside"), (F.col("size") - F.col("main.n")).alias("n_outside"),
@@ -355,6 +356,27 @@ def blocks_apart(buckets: DataFrame, groups: DataFrame, block: int) -> DataFrame
     return across.unionByName(pair_blocks(outside, block).select(across.columns))
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            sets = shingle_sets(part["text"], WIDTH)
+            ids = np.repeat(np.asarray(part["doc_id"]), [len(x) for x in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "shingle"])
+
+
+def without_partner(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id`` of the texts that can be similar to no other of ``texts`` (``doc_id, text``).
+
+    Similar sets share at least ``similarity`` of each one's shingles, so a text
+    with fewer shingles that occur elsewhere has no partner. Ids are unique.
+    """
+    shingles = texts.mapInArrow(_shingle_rows, "doc_id long, shingle long")
+    seen = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    own = seen.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    sizes = shingles.groupBy("doc_id").agg(F.count("*").alias("n"))
+    return own.join(sizes, "doc_id").where(F.col("n") - F.col("own") < similarity * F.col("n") - 1e-3).select("doc_id")
+
+
 def duplicate_classes(
     documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
     depth: int = DEPTH, bucket: int = BUCKET, block: int = BLOCK,
@@ -368,9 +390,12 @@ def duplicate_classes(
     found = _candidates(documents, similarity, recall, depth, bucket)
     near = _links(found, own_blocks(found.buckets, block), similarity).select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
     groups = connected_components(near)
-    if not found.buckets.where(F.col("size") > block).isEmpty():
+    large = found.buckets.where(F.col("size") > block)
+    if not large.isEmpty():
         groups = stored(groups, "groups")
-        apart = _links(found, blocks_apart(found.buckets, groups, block), similarity)
+        texts = found.texts.join(large.select("doc_id").distinct(), "doc_id", "left_semi")
+        large = large.join(stored(without_partner(texts, similarity), "without-partner"), "doc_id", "left_anti")
+        apart = _links(found, blocks_apart(large, groups, block), similarity)
         far = apart.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
         groups = connected_components(far.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     known = found.members.join(groups, F.col("first") == F.col("node"), "left").select(
