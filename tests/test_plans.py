@@ -57,3 +57,9 @@ def test_period_filter_reaches_the_scan_and_columns_are_pruned(processed_orders)
 def test_dedup_keeps_the_map_side_group_limit(spark, sf0001):
     text = plan_text(jobs.clean_orders(spark, sf0001))
     assert "Partial" in text and "WindowGroupLimit" in text
+
+
+def test_deliveries_are_traced_in_one_pass_over_each_range(spark, sf0001):
+    """A frame that reaches the end of its group is gone through anew for every row."""
+    text = plan_text(jobs.trace_stock_deliveries(spark, sf0001)).lower()
+    assert "currentrow$()" in text and "unboundedfollowing" not in text

@@ -89,12 +89,13 @@ def trace_stock_deliveries(stock: DataFrame, width: int = UNITS) -> DataFrame:
     ends = _in_ranges(incoming, "entrada", width).unionByName(
         _in_ranges(outgoing.where("end > start"), "saida", width), allowMissingColumns=True
     )
-    in_order = Window.partitionBy("peca_id", "range").orderBy("end")
-    onward = in_order.rowsBetween(0, Window.unboundedFollowing)
+    # From the last unit back, so that each row only adds itself to what the row before it knew.
+    from_last = Window.partitionBy("peca_id", "range").orderBy(F.col("end").desc())
+    so_far = from_last.rowsBetween(Window.unboundedPreceding, 0)
     pieces = ends.select(
-        "peca_id", F.first("entrada", ignorenulls=True).over(onward).alias("entrada"),
-        F.first("saida", ignorenulls=True).over(onward).alias("saida"),
-        (F.col("end") - F.coalesce(F.lag("end").over(in_order), F.col("range") * width)).alias("units"),
+        "peca_id", F.last("entrada", ignorenulls=True).over(so_far).alias("entrada"),
+        F.last("saida", ignorenulls=True).over(so_far).alias("saida"),
+        (F.col("end") - F.coalesce(F.lead("end").over(from_last), F.col("range") * width)).alias("units"),
     )
     traced = pieces.where("units > 0 and saida is not null").groupBy("peca_id", "saida", "entrada").agg(
         F.sum("units").cast("long").alias("unidades")
