@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 import tempfile
 
 import pytest
@@ -63,3 +64,9 @@ def test_deliveries_are_traced_in_one_pass_over_each_range(spark, sf0001):
     """A frame that reaches the end of its group is gone through anew for every row."""
     text = plan_text(jobs.trace_stock_deliveries(spark, sf0001)).lower()
     assert "currentrow$()" in text and "unboundedfollowing" not in text
+
+
+def test_dedup_moves_no_raw_text_next_to_its_typed_value(spark, sf0001):
+    for name in ("clean_orders", "clean_stock", "late_arrival_report"):
+        moved = re.findall(r"\) Exchange\nInput .*", plan_text(getattr(jobs, name)(spark, sf0001)))
+        assert moved and not any("__raw_" in line for line in moved), name

@@ -39,13 +39,12 @@ def cast_versions(raw_versions: DataFrame) -> DataFrame:
 
 def resolve_versions(cast: DataFrame) -> DataFrame:
     """Valid cleaned versions, one per (ordem_id, recebido_em)."""
-    casts = cleaning.order_casts()
     others = [c for c in ORDER_COLUMNS if c != "ordem_id"]
     survivors = keep_first(
         cast.filter(F.col("ordem_id").isNotNull()),
         ["ordem_id", ARRIVAL_COLUMN],
         others,
-        [f"__raw_{c}" for c in casts],
+        cleaning.order_tie_breakers(),
     )
     return (
         survivors.filter(cleaning.order_is_valid())
