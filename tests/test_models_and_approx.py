@@ -123,3 +123,9 @@ def test_sample_is_reproducible_and_proportional(spark, sf001):
         k = approx.stratified_order_sample(stratum, 0.1, 7).count()
         n = r["count"]
         assert abs(k - 0.1 * n) <= 3 * math.sqrt(n * 0.1 * 0.9) + 1
+
+
+def test_cancellation_features_are_joined_once(spark, sf001):
+    """The scores come from stored features, so neither fitting nor scoring cleans the orders again."""
+    plan = jobs.predict_cancellation(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation" in plan and "Join" not in plan and "Window" not in plan

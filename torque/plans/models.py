@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from torque.functions.exact import to_money
 from torque.functions.status import CANCELLED, COMPLETED, OPEN_STATUSES, completed_exact
 from torque.plans.approx import sample_unit
+from torque.sources.lake import new_version, read_table, work_root, write_table
 
 
 def _completed(orders: DataFrame) -> DataFrame:
@@ -179,9 +180,13 @@ def cancellation_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def predict_cancellation(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Probability of cancellation for each open order, from a logistic
     regression fitted on cancelled (1) against completed (0) orders."""
-    feats = cancellation_features(orders, customers)
     cats = ["__servico", "__pagamento", "__mecanico", "__estado", "__marca"]
     numeric = ["__valor", "__dias", "__tem_peca", "__taxa_cliente", "__idade_veiculo"]
+    feats = cancellation_features(orders, customers).filter(F.col("status").isin(CANCELLED, COMPLETED, *OPEN_STATUSES))
+    # The fit reads its rows several times; the orders are cleaned and joined only once.
+    folder = new_version(f"{work_root(orders.sparkSession)}/cancellation-features")
+    write_table(feats.select("ordem_id", "cliente_id", "status", "servico", *cats, *numeric), folder)
+    feats = read_table(orders.sparkSession, folder)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
