@@ -140,3 +140,11 @@ def test_renewed_days_equal_new_totals(stored_totals):
     renewed = totals.renew_days(daily, changed, days)
     ok, message = rows_equal(renewed.collect(), totals.daily_totals(changed).collect(), ordered=False)
     assert ok, message
+
+
+def test_changes_are_read_from_the_states_written(spark, folder):
+    """Listing the changes joins nothing again."""
+    rows = [made_up_order(i) for i in range(20)]
+    refresh.refresh_orders(spark, raw_table(spark, "ordens", rows), folder)
+    changes = refresh.refresh_orders(spark, raw_table(spark, "ordens", rows[3:]), folder)
+    assert changes.count() == 3 and "Join" not in changes._jdf.queryExecution().optimizedPlan().toString()

@@ -43,38 +43,51 @@ def _same(columns: tuple[str, ...]) -> Column:
     return reduce(Column.__and__, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in columns])
 
 
-def changed_orders(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Orders that differ between two states of the processed orders, with ``mudanca``.
+def _states(old: DataFrame, new: DataFrame, touched: DataFrame) -> DataFrame:
+    """Every order of the processed orders ``old``, brought up to date, with ``mudanca``.
 
-    Added and changed orders carry their new values, removed ones their old values.
+    ``new`` holds the valid orders among the ids ``touched``. Orders that are gone keep
+    their old values; ``mudanca`` is NULL where nothing changed.
     """
-    both = new.alias("new").join(old.alias("old"), F.col("new.ordem_id") == F.col("old.ordem_id"), "full")
-    gone, fresh = F.col("new.ordem_id").isNull(), F.col("old.ordem_id").isNull()
-    kind = F.when(gone, REMOVED).when(fresh, ADDED).when(~_same(CLEAN_ORDER_COLUMNS), CHANGED)
-    values = [F.when(gone, F.col(f"old.{c}")).otherwise(F.col(f"new.{c}")).alias(c) for c in CLEAN_ORDER_COLUMNS]
-    return both.select(*values, kind.alias("mudanca")).where("mudanca is not null")
+    update = touched.join(new.withColumn("__valid", F.lit(True)), "ordem_id", "left").withColumn("__touched", F.lit(True))
+    both = update.alias("new").join(old.alias("old"), F.col("new.ordem_id") == F.col("old.ordem_id"), "full")
+    valid, known = F.col("__valid").isNotNull(), F.col("old.ordem_id").isNotNull()
+    kind = (
+        F.when(F.col("__touched").isNull(), None).when(~valid, REMOVED).when(~known, ADDED)
+        .when(~_same(CLEAN_ORDER_COLUMNS), CHANGED)
+    )
+    values = [F.when(valid, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in CLEAN_ORDER_COLUMNS]
+    return both.where(valid | known).select(*values, kind.alias("mudanca"))
 
 
 def refresh_orders(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     """Bring the processed orders in ``folder`` to the state of the full export ``raw``.
 
-    Returns the orders that were added, changed or removed. The first export of a
-    folder adds all its valid orders. An export without changes writes nothing.
+    Returns the orders that were added, changed or removed: added and changed ones with
+    their new values, removed ones with their old values. The first export of a folder
+    adds all its valid orders. An export without changes writes no orders.
+
+    ``raw`` is read twice, for the fingerprints and for the orders to clean. The compared
+    fingerprints and the states of the orders are stored, as each is needed twice.
     """
-    orders_at, prints_at, touched_at = (f"{folder}/{name}" for name in ("ordens", "impressoes", "alteradas"))
+    orders_at, prints_at, compared_at, states_at = (
+        f"{folder}/{name}" for name in ("ordens", "impressoes", "comparadas", "estados")
+    )
     prints = order_fingerprints(raw)
     if not committed_versions(spark, prints_at):
         write_table(clean_orders(raw), orders_at)
         write_table(prints, prints_at)
-        return changed_orders(clean_orders(raw.limit(0)), read_table(spark, orders_at))
+        return read_table(spark, orders_at).withColumn("mudanca", F.lit(ADDED))
     old = read_table(spark, orders_at)
     both = prints.alias("new").join(read_table(spark, prints_at).alias("old"), "ordem_id", "full")
-    differs = ~(F.col("new.linhas").eqNullSafe(F.col("old.linhas")) & F.col("new.impressao").eqNullSafe(F.col("old.impressao")))
-    if not write_table(both.where(differs).select("ordem_id"), touched_at):
-        return changed_orders(old.limit(0), old.limit(0))
-    touched = read_table(spark, touched_at)
-    cleaned = clean_orders(raw.join(touched, "ordem_id", "left_semi"))
-    write_table(old.join(touched, "ordem_id", "left_anti").unionByName(cleaned), orders_at)
-    write_table(prints, prints_at)
-    of_touched = [table.join(touched, "ordem_id", "left_semi") for table in (old, read_table(spark, orders_at))]
-    return changed_orders(*of_touched)
+    same = F.col("new.linhas").eqNullSafe(F.col("old.linhas")) & F.col("new.impressao").eqNullSafe(F.col("old.impressao"))
+    write_table(both.select("ordem_id", "new.linhas", "new.impressao", (~same).alias("difere")), compared_at)
+    compared = read_table(spark, compared_at)
+    touched = compared.where("difere").select("ordem_id")
+    if touched.isEmpty():
+        return old.limit(0).withColumn("mudanca", F.lit(None).cast("string"))
+    write_table(_states(old, clean_orders(raw.join(touched, "ordem_id", "left_semi")), touched), states_at)
+    states = read_table(spark, states_at)
+    write_table(states.where(~F.col("mudanca").eqNullSafe(REMOVED)).drop("mudanca"), orders_at)
+    write_table(compared.where("linhas is not null").drop("difere"), prints_at)
+    return states.where("mudanca is not null")
