@@ -13,7 +13,7 @@ toxic nor similar to anything, so the first three stages keep them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torque.llm.decontamination import find_contained
@@ -27,11 +27,6 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 SHARDS = 8
 
 
-def numbered(docs: DataFrame, *more: Column) -> DataFrame:
-    """``docs`` with a ``row`` number of its own for each row, as ids may be null or repeated."""
-    return stored(docs.select(*COLUMNS, *more, F.monotonically_increasing_id().alias("row")), "numbered-documents")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxicity of 0.5 or more; the model learns from ``labels``."""
     docs = docs.select(COLUMNS)
@@ -45,30 +40,41 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are compared, not ids, so repeated rows are copies too. Blank texts are
     similar to nothing; of these only repeated rows with an id go.
     """
-    docs = numbered(docs, (word_count("text") == 0).alias("blank"))
+    blank = (word_count("text") == 0).alias("blank")
+    docs = stored(docs.select(*COLUMNS, blank, F.monotonically_increasing_id().alias("row")), "numbered-documents")
     classes = duplicate_classes(docs.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
     repeats = F.when(F.col("blank") & F.col("doc_id").isNotNull(), F.struct("doc_id", "text"))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    rows = docs.select("row", repeats.alias("repeats"), order.alias("order")).join(classes, "row")
+    rows = stored(docs.select("row", repeats.alias("repeats"), order.alias("order")).join(classes, "row"), "classes")
     group = F.when(F.col("repeats").isNull(), F.col("class_id")).alias("class")
     kept = rows.groupBy("repeats", group).agg(F.min("order").alias("first")).select("first.row")
-    return docs.join(kept, "row", "left_semi").select(COLUMNS)
+    copies = stored(rows.select("row").join(kept, "row", "left_anti"), "copies")
+    return docs.join(copies, "row", "left_anti").select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of ``benchmark``, those without an id too."""
-    docs = numbered(docs)
+    """Drop documents that contain an item of ``benchmark``, those without an id too.
+
+    Texts are named by their hash, as equal ones contain the same items.
+    """
+    docs = docs.select(COLUMNS)
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = find_contained(docs.select(F.col("row").alias("doc_id"), "text"), items).select(F.col("doc_id").alias("row"))
-    return docs.join(leaks.distinct(), "row", "left_anti").select(COLUMNS)
+    found = find_contained(docs.select(F.xxhash64("text").alias("doc_id"), "text"), items)
+    leaks = stored(found.select(F.col("doc_id").alias("leak")).distinct(), "leaks")
+    return docs.join(leaks, F.xxhash64("text") == F.col("leak"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its target share of the words."""
-    docs = numbered(docs, word_count("text").alias("size"), draw_number().alias("draw"))
+    """Repeat or leave out documents until each source has its target share of the words.
+
+    Rows of a source with equal ids and texts are taken equally often.
+    """
+    docs = docs.select(*COLUMNS, draw_number().alias("draw"))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    copies = mix_sizes(docs.select("row", "doc_id", "source", "size", "draw"), labels, "draw").where("copies > 0")
-    repeated = docs.join(copies.select("row", "copies"), "row")
+    sizes = stored(docs.select("doc_id", "source", "draw", word_count("text").alias("size")), "document-words")
+    copies = mix_sizes(sizes, labels, "draw").groupBy("draw", F.col("source").alias("of")).agg(F.max("copies").alias("copies"))
+    same = (docs["draw"] == copies["draw"]) & docs["source"].eqNullSafe(copies["of"])
+    repeated = docs.join(copies.where("copies > 0"), same)
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
 
 

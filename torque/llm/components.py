@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from torque.llm.workspace import stored
+from torque.llm.workspace import result_only, stored
 
 
 def _stars(pairs: DataFrame, smaller_only: bool) -> DataFrame:
@@ -26,6 +26,7 @@ def _stars(pairs: DataFrame, smaller_only: bool) -> DataFrame:
     return linked.where("a > b").distinct()
 
 
+@result_only
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``); the component is its smallest node.
 

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from torque.llm.components import connected_components
 from torque.llm.wordhash import mix, shingle_sets, text_slices
-from torque.llm.workspace import stored
+from torque.llm.workspace import result_only, stored
 
 WIDTH = 5
 SIMILARITY = 0.8
@@ -111,6 +111,7 @@ def _pick(picks: Picks):
     return run
 
 
+@result_only
 def _buckets(sets: DataFrame, runs: int, depth: int, bucket: int) -> DataFrame:
     """``path, doc_id, size``: the sets of every bucket of two or more."""
     picked = F.explode(F.arrays_zip("which", "steps"))
@@ -268,7 +269,7 @@ def _candidates(documents: DataFrame, similarity: float, recall: float, depth: i
     members = stored(picked.select("doc_id", "set_key").join(classes, "set_key").drop("set_key"), "copies")
     firsts = members.where("doc_id = first").select("doc_id", "copies").dropDuplicates(["doc_id"])
     sets = stored(picked.drop("set_key").dropDuplicates(["doc_id"]).join(firsts, "doc_id"), "sets")
-    buckets = stored(_buckets(sets, runs, depth, bucket), "buckets")
+    buckets = _buckets(sets, runs, depth, bucket)
     paths = buckets.groupBy("doc_id").agg(F.collect_list("path").alias("paths"))
     return _Candidates(texts, members, firsts, buckets, sets.join(paths, "doc_id").select("doc_id", "n", "steps", "paths"))
 
@@ -278,8 +279,9 @@ def _links(found: _Candidates, tasks: DataFrame, similarity: float) -> DataFrame
     opened = tasks.join(found.sketches, "doc_id").repartition("task").sortWithinPartitions("task").mapInArrow(
         _open_pairs(similarity), "task long, doc_id long, partners array<long>"
     )
-    opened = stored(opened, "open-pairs").join(found.firsts, "doc_id")
-    opened = opened.join(found.texts.where("doc_id is not null"), "doc_id")
+    opened = stored(opened, "open-pairs")
+    wanted = stored(opened.select("doc_id").distinct(), "open-sets")  # often so few that no other text has to move
+    opened = opened.join(found.firsts, "doc_id").join(found.texts.join(wanted, "doc_id", "left_semi"), "doc_id")
     return stored(
         opened.repartition("task").sortWithinPartitions("task").mapInArrow(
             _verify(similarity), "doc_id long, links long, root long"
@@ -288,6 +290,7 @@ def _links(found: _Candidates, tasks: DataFrame, similarity: float) -> DataFrame
     )
 
 
+@result_only
 def similar_documents(
     documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
     depth: int = DEPTH, bucket: int = BUCKET, block: int = BLOCK,
@@ -377,6 +380,7 @@ def without_partner(texts: DataFrame, similarity: float = SIMILARITY) -> DataFra
     return own.join(sizes, "doc_id").where(F.col("n") - F.col("own") < similarity * F.col("n") - 1e-3).select("doc_id")
 
 
+@result_only
 def duplicate_classes(
     documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
     depth: int = DEPTH, bucket: int = BUCKET, block: int = BLOCK,
